@@ -1,0 +1,27 @@
+"""Aggregation pushed below joins.
+
+Sales lines are by far the largest table and are skewed: one track sits on
+about a tenth of all lines.  Reports that group lines by a dimension label
+first reduce the lines to one row per join key with a partial (map-side) and
+final aggregate, then join that small result to the dimension.  Because every
+measure is a count or a sum, summing the per-key partials over the join gives
+exactly the result of joining first, including the multiplication by repeated
+dimension rows, and the hot key never reaches a join as a skewed partition.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def per_key(df: DataFrame, key: str | list[str], **measures: Column) -> DataFrame:
+    """One row per key value with the given aggregate measures."""
+    keys = [key] if isinstance(key, str) else list(key)
+    return df.groupBy(*keys).agg(*[m.alias(n) for n, m in measures.items()])
+
+
+def regroup(df: DataFrame, by: list[Column | str], sums: list[str], counts: list[str] = ()) -> DataFrame:
+    """Regroup partial aggregates: sums stay null when every partial is null, counts add up."""
+    aggs = [F.sum(c).alias(c) for c in sums] + [F.sum(c).alias(c) for c in counts]
+    return df.groupBy(*by).agg(*aggs)
