@@ -13,8 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import checks
 from starmart.plans import publish as pub
-from starmart.plans import reports, star
-from starmart.sources.tables import Sources
+from pyspark.sql import functions as F
+
+from starmart.plans import analytics, dashboard, recommend, reports, star, warehouse
+from starmart.schemas import TABLES
+from starmart.sources import dump, landing
+from starmart.sources.tables import Sources, table_path
+from starmart.session import checkpoint_root
+from starmart.streaming import incremental
 
 
 def _src(spark: SparkSession, root: str) -> Sources:
@@ -233,3 +239,183 @@ def compact_dim_employee(spark: SparkSession, root: str) -> DataFrame:
 def fact_invoice_line(spark: SparkSession, root: str) -> DataFrame:
     """Publish and return star_compact.fact_invoice_line."""
     return _publish_star(spark, root, "star_compact", "fact_invoice_line")
+
+
+# ---------------------------------------------------------------- analytics
+
+
+def customer_purchase_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Invoices, revenue and first and last purchase date per customer id."""
+    return analytics.customer_purchase_summary(_src(spark, root))
+
+
+def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Customers by month of first purchase, active per later month."""
+    return analytics.customer_cohorts(_src(spark, root))
+
+
+def customer_current_view(spark: SparkSession, root: str) -> DataFrame:
+    """One current record per customer id."""
+    return analytics.customer_current_view(_src(spark, root))
+
+
+def rep_portfolio(spark: SparkSession, root: str) -> DataFrame:
+    """Customers, invoices and revenue per employee."""
+    return analytics.rep_portfolio(_src(spark, root))
+
+
+def employee_hierarchy(spark: SparkSession, root: str) -> DataFrame:
+    """Reporting-chain status, level and top manager per employee."""
+    return analytics.employee_hierarchy(_src(spark, root))
+
+
+def manager_revenue_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Own and downline revenue per employee."""
+    return analytics.manager_revenue_rollup(_src(spark, root))
+
+
+def invoice_total_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Invoices whose total differs from the sum of their lines."""
+    return analytics.invoice_total_mismatch(_src(spark, root))
+
+
+def invoice_line_dedupe(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct invoice lines with conflicting ids flagged."""
+    return analytics.invoice_line_dedupe(_src(spark, root))
+
+
+def conform_invoice_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Invoice rows in the canonical schema with calendar dates."""
+    return analytics.conform_invoice_dates(_src(spark, root))
+
+
+def track_co_purchase(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of tracks bought on the same invoice."""
+    return analytics.track_co_purchase(_src(spark, root))
+
+
+def approx_distinct_customers_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct purchasing customers per country."""
+    return analytics.approx_distinct_customers_by_country(_src(spark, root))
+
+
+def approx_invoice_total_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quantiles of invoice totals."""
+    return analytics.approx_invoice_total_quantiles(_src(spark, root))
+
+
+def heavy_hitter_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Tracks on at least one percent of all invoice lines."""
+    return analytics.heavy_hitter_tracks(_src(spark, root))
+
+
+def track_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Top ten tracks per customer from implicit purchase feedback."""
+    return recommend.track_recommendations(_src(spark, root))
+
+
+# ---------------------------------------------------------------- dashboard views
+
+
+def report_leaders(spark: SparkSession, root: str) -> DataFrame:
+    """Top three ranks of each dashboard report with the leader's lead over the next row."""
+    return dashboard.report_leaders(_src(spark, root))
+
+
+def dashboard_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the six dashboard reports as one long chart-ready table and return it."""
+    return pub.publish(dashboard.dashboard_feed(_src(spark, root)), "dashboard", "dashboard_feed")
+
+
+def star_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Laws tying the stars and reports together, one row per law."""
+    return dashboard.star_reconciliation(_src(spark, root))
+
+
+# ---------------------------------------------------------------- warehouse runs
+
+
+def warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Check the sources, publish both stars, and return rows held per star table."""
+    return warehouse.refresh(spark, _src(spark, root))
+
+
+def staging_retire(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh from run-scoped staging copies, then drop that run's staging tables."""
+    _, _, retired = warehouse.refresh_with_staging(spark, _src(spark, root), retire=True)
+    return retired
+
+
+# ---------------------------------------------------------------- landed files
+
+
+def _landing(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(table_path(root, "landing_line"))
+
+
+def landing_load_all(spark: SparkSession, root: str) -> DataFrame:
+    """Load every landed CSV file whole or reject it; store accepted rows; one summary row per file."""
+    tagged, summary = warehouse.landed_rows(_landing(spark, root))
+    for table, rows in tagged.items():
+        warehouse.append_by_origin(rows, "landed", table)
+    return summary
+
+
+def csv_load_track(spark: SparkSession, root: str) -> DataFrame:
+    """Typed track rows of the landed Track.csv files that load."""
+    rows, _ = landing.load_table_files(_landing(spark, root), "track")
+    return rows.select("file_name", *TABLES["track"].column_names)
+
+
+def csv_load_artist(spark: SparkSession, root: str) -> DataFrame:
+    """Typed artist rows of the landed Artist.csv files that load (NULL and empty names are null)."""
+    rows, _ = landing.load_table_files(_landing(spark, root), "artist")
+    return rows.select("file_name", *TABLES["artist"].column_names)
+
+
+def check_types(spark: SparkSession, root: str) -> DataFrame:
+    """Landed CSV values that do not fit their declared column type, per file and column."""
+    return landing.type_violations(_landing(spark, root))
+
+
+def sql_dump_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Value tuples of the INSERT statements in landed SQL dumps; typed artist and album rows are stored."""
+    checkpoint_root(spark)
+    rows = dump.dump_rows(_landing(spark, root)).checkpoint()
+    for table in ("artist", "album"):
+        pub.publish(dump.typed_dump_rows(rows, table), "landed_dump", table)
+    return rows.select("file_name", "table_name", "row_no", "fields")
+
+
+def invoice_append(spark: SparkSession, root: str) -> DataFrame:
+    """Append the invoices of landed invoiceline.csv files to the invoice table and return it."""
+    combined = warehouse.append_landed(_src(spark, root), _landing(spark, root), ["invoice"])
+    return combined["invoice"]
+
+
+def landed_batch_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Append a landed batch to the source tables, then rebuild and publish both stars."""
+    return warehouse.landed_batch_refresh(_src(spark, root), _landing(spark, root))
+
+
+# ---------------------------------------------------------------- streams
+
+
+def weekday_activity_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Weekday activity kept current from the invoice stream."""
+    return incremental.weekday_activity_stream(spark, table_path(root, "invoice"))
+
+
+def monthly_revenue_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue kept current from the invoice stream."""
+    return incremental.monthly_revenue_stream(spark, table_path(root, "invoice"))
+
+
+def country_revenue_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per customer country kept current from the invoice stream."""
+    return incremental.country_revenue_stream(spark, table_path(root, "invoice"), table_path(root, "store_customer"))
+
+
+def fact_invoice_line_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """The compact line fact appended batch by batch from the invoice-line stream."""
+    return incremental.fact_invoice_line_incremental(spark, table_path(root, "invoice_line"), table_path(root, "invoice"))
