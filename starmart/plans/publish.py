@@ -34,6 +34,7 @@ def publish(df: DataFrame, namespace: str, table: str, partition_by: list[str] |
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(qualified(namespace, table))
+    spark.catalog.refreshTable(f"{namespace}.{table}")
     return spark.table(qualified(namespace, table))
 
 
@@ -43,4 +44,5 @@ def stored(spark: SparkSession, namespace: str, table: str) -> DataFrame:
     if not spark.catalog.tableExists(f"{namespace}.{table}"):
         ensure_namespace(spark, namespace)
         spark.catalog.createTable(f"{namespace}.{table}", path=table_location(spark, namespace, table), source="parquet")
+    spark.catalog.refreshTable(f"{namespace}.{table}")
     return spark.table(name)
