@@ -24,5 +24,12 @@ def weekday_number(d: Column) -> Column:
 
 
 def weekday_name(n: Column) -> Column:
-    """Full English name of a weekday number from :func:`weekday_number`."""
-    return F.element_at(F.array(*[F.lit(x) for x in WEEKDAY_NAMES]), n + 1)
+    """Full English name of a weekday number from :func:`weekday_number`; null stays null.
+
+    A searched CASE with one branch per day and no ELSE, so anything that is
+    not a weekday number (a null date) has no name.
+    """
+    name = F.when(n == 0, WEEKDAY_NAMES[0])
+    for i, day in enumerate(WEEKDAY_NAMES[1:], start=1):
+        name = name.when(n == i, day)
+    return name

@@ -48,16 +48,20 @@ def spark(scratch):
     s.stop()
 
 
-@pytest.fixture(scope="session")
-def duck():
+def duck_over(scale: str):
     import duckdb
 
     con = duckdb.connect()
     for t in SOURCE_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir('sf0.01')}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir(scale)}/{t}.parquet')")
     return con
 
 
+@pytest.fixture(scope="session")
+def duck():
+    return duck_over("sf0.01")
+
+
 def norm(v):
     if isinstance(v, float):
         return round(v, 6)

@@ -1,11 +1,13 @@
 """Each job equals its plain-SQL statement run by DuckDB over the same tables."""
 
+import os
+
 import pytest
 
 from starmart import jobs
 from starmart.operators import checks
 from starmart.plans import analytics, reports, star
-from tests.conftest import data_dir, rows_of, sql_rows
+from tests.conftest import data_dir, duck_over, rows_of, sql_rows
 
 CASES = [
     (jobs.top_tracks, reports.TOP_TRACKS_SQL),
@@ -50,6 +52,19 @@ def test_job_matches_sql(spark, duck, job, sql):
     assert rows_of(job(spark, data_dir("sf0.01"))) == sql_rows(duck, sql)
 
 
+@pytest.fixture(scope="module")
+def duck_odd():
+    if not os.path.isdir(data_dir("odd")):
+        pytest.skip("no copy of the tables with odd rows")
+    return duck_over("odd")
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_sql_on_odd_rows(spark, duck_odd, job, sql):
+    """The same over tables with extra nulls, repeated rows and repeated keys."""
+    assert rows_of(job(spark, data_dir("odd"))) == sql_rows(duck_odd, sql)
+
+
 def test_revenue_report_order(spark):
     rows = jobs.revenue_by_country(spark, data_dir("sf0.01")).collect()
     values = [r["Revenue"] for r in rows]
