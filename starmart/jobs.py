@@ -389,13 +389,15 @@ def sql_dump_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def invoice_append(spark: SparkSession, root: str) -> DataFrame:
     """Append the invoices of landed invoiceline.csv files to the invoice table and return it."""
-    combined = warehouse.append_landed(_src(spark, root), _landing(spark, root), ["invoice"])
+    combined = warehouse.append_landed(
+        _src(spark, root), _landing(spark, root), ["invoice"], namespace=warehouse.store_namespace(root)
+    )
     return combined["invoice"]
 
 
 def landed_batch_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Append a landed batch to the source tables, then rebuild and publish both stars."""
-    return warehouse.landed_batch_refresh(_src(spark, root), _landing(spark, root))
+    return warehouse.landed_batch_refresh(_src(spark, root), _landing(spark, root), warehouse.store_namespace(root))
 
 
 # ---------------------------------------------------------------- streams
