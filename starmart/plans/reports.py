@@ -306,8 +306,10 @@ GROUP BY 1, 2 ORDER BY 1, 2
 def genre_revenue_by_country(src: Src) -> DataFrame:
     """Line revenue per customer country and genre name.
 
-    Lines are first reduced to one row per invoice and genre; that result joins
-    the invoice-to-country mapping, so the largest table is never joined twice.
+    Lines (with their genre) are hash-partitioned once by InvoiceId; the
+    reduction to one row per invoice and genre and the join to the
+    invoice-to-country mapping both run on that partitioning, so the lines are
+    shuffled a single time.
     """
     track_genre = src["track"].select("TrackId", "GenreId").join(
         src["genre"].select("GenreId", F.col("Name").alias("Genre")), "GenreId"
@@ -316,6 +318,7 @@ def genre_revenue_by_country(src: Src) -> DataFrame:
         src["invoice_line"]
         .select("InvoiceId", "TrackId", line_amount().alias("amount"))
         .join(track_genre, "TrackId")
+        .repartition("InvoiceId")
         .groupBy("InvoiceId", "Genre")
         .agg(F.sum("amount").alias("revenue"))
     )

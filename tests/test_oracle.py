@@ -35,6 +35,19 @@ CASES = [
     (jobs.check_lengths, checks.CHECK_LENGTHS_SQL),
     (jobs.check_links, checks.CHECK_LINKS_SQL),
     (jobs.dim_date, star.DIM_DATE_SQL),
+    (jobs.dim_artist, star.DIM_SQL["dim_artist"]),
+    (jobs.dim_album, star.DIM_SQL["dim_album"]),
+    (jobs.dim_customers, star.DIM_SQL["dim_customers"]),
+    (jobs.dim_employees, star.DIM_SQL["dim_employees"]),
+    (jobs.dim_tracks, star.DIM_SQL["dim_tracks"]),
+    (jobs.dim_genre, star.DIM_SQL["dim_genre"]),
+    (jobs.compact_dim_artist, star.DIM_SQL["compact_dim_artist"]),
+    (jobs.compact_dim_album, star.DIM_SQL["compact_dim_album"]),
+    (jobs.compact_dim_track, star.DIM_SQL["compact_dim_track"]),
+    (jobs.compact_dim_genre, star.DIM_SQL["compact_dim_genre"]),
+    (jobs.compact_dim_customer, star.DIM_SQL["compact_dim_customer"]),
+    (jobs.compact_dim_invoice, star.DIM_SQL["compact_dim_invoice"]),
+    (jobs.compact_dim_employee, star.DIM_SQL["compact_dim_employee"]),
     (jobs.fact_sales, star.FACT_SALES_SQL),
     (jobs.fact_invoice_line, star.FACT_INVOICE_LINE_SQL),
     (jobs.customer_purchase_summary, analytics.CUSTOMER_PURCHASE_SUMMARY_SQL),
