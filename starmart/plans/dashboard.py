@@ -116,7 +116,8 @@ def report_leaders(src: Src, max_rank: int = 3) -> DataFrame:
         ranked = head.withColumn("rank", F.rank().over(by_value)).withColumn("_next", F.lead("value").over(ordered))
         lead = F.when(
             F.col("_next").isNotNull() & (F.col("_next") != 0),
-            (F.col("value") - F.col("_next")) * 100 / F.col("_next"),
+            # Exact decimal difference, then the ratio in double precision.
+            (F.col("value") - F.col("_next")).cast("double") * 100 / F.col("_next").cast("double"),
         )
         parts.append(
             ranked.where(F.col("rank") <= max_rank).select(
