@@ -27,14 +27,19 @@ from starmart.functions.calendar import WEEKDAY_NAMES
 
 Src = Mapping[str, DataFrame]
 
+def _unordered(report):
+    """The report's rows without its final sort (positions are computed here)."""
+    return lambda src: report(src, ordered=False)
+
+
 # (panel, report, label column, measure columns in order)
 PANELS = (
     ("top_tracks", reports.top_tracks, "TrackName", ("TotalSales",)),
-    ("revenue_by_genre", reports.revenue_by_genre, "Genre", ("Revenue",)),
-    ("revenue_by_country", reports.revenue_by_country, "Country", ("Revenue",)),
-    ("tracks_per_album", reports.tracks_per_album, "AlbumTitle", ("NumberOfTracks",)),
-    ("revenue_by_employee", reports.revenue_by_employee, "EmployeeName", ("Revenue",)),
-    ("weekday_activity", reports.weekday_activity, "DayOfWeek", ("TotalInvoices", "TotalRevenue")),
+    ("revenue_by_genre", _unordered(reports.revenue_by_genre), "Genre", ("Revenue",)),
+    ("revenue_by_country", _unordered(reports.revenue_by_country), "Country", ("Revenue",)),
+    ("tracks_per_album", _unordered(reports.tracks_per_album), "AlbumTitle", ("NumberOfTracks",)),
+    ("revenue_by_employee", _unordered(reports.revenue_by_employee), "EmployeeName", ("Revenue",)),
+    ("weekday_activity", _unordered(reports.weekday_activity), "DayOfWeek", ("TotalInvoices", "TotalRevenue")),
 )
 
 VALUE = "decimal(38,2)"
@@ -143,7 +148,7 @@ def star_reconciliation(src: Src) -> DataFrame:
     line_amounts: the line fact's amounts sum to price times quantity of the
     lines that have an invoice (once per matching invoice row).
     """
-    weekday_sum = reports.weekday_activity(src).agg(F.sum("TotalRevenue")).scalar()
+    weekday_sum = reports.weekday_activity(src, ordered=False).agg(F.sum("TotalRevenue")).scalar()
     invoice_sum = src["invoice"].agg(F.sum("Total")).scalar()
     law1 = F.coalesce(weekday_sum == invoice_sum, weekday_sum.isNull() & invoice_sum.isNull())
 

@@ -124,13 +124,13 @@ SELECT Genre, TrackName, TotalSales, CAST(rnk AS INTEGER) AS rank FROM (
 # ---------------------------------------------------------------- revenue
 
 
-def revenue_by_genre(src: Src) -> DataFrame:
+def revenue_by_genre(src: Src, ordered: bool = True) -> DataFrame:
     """Line revenue (price charged times quantity) per genre name, largest first."""
+    # Genre is a small fixed table: per-track totals meet it directly (broadcast), no regroup per GenreId.
     per_track = _line_totals(src).join(_tracks_with(src, "GenreId"), "TrackId")
-    per_genre = per_track.groupBy("GenreId").agg(F.sum("revenue").alias("revenue"))
-    named = per_genre.join(src["genre"].select("GenreId", "Name"), "GenreId")
+    named = per_track.join(src["genre"].select("GenreId", "Name"), "GenreId")
     out = named.groupBy(F.col("Name").alias("Genre")).agg(F.sum("revenue").cast("decimal(31,2)").alias("Revenue"))
-    return out.orderBy(*by_measure("Revenue", "Genre"))
+    return out.orderBy(*by_measure("Revenue", "Genre")) if ordered else out
 
 
 REVENUE_BY_GENRE_SQL = """
@@ -144,8 +144,7 @@ ORDER BY Revenue DESC NULLS FIRST, Genre ASC NULLS LAST
 def revenue_by_media_type(src: Src) -> DataFrame:
     """Line count and revenue per media type name, largest revenue first."""
     per_track = _line_totals(src).join(_tracks_with(src, "MediaTypeId"), "TrackId")
-    per_media = per_track.groupBy("MediaTypeId").agg(F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"))
-    named = per_media.join(src["media_type"].select("MediaTypeId", "Name"), "MediaTypeId")
+    named = per_track.join(src["media_type"].select("MediaTypeId", "Name"), "MediaTypeId")
     out = named.groupBy(F.col("Name").alias("MediaType")).agg(
         F.sum("lines").cast("bigint").alias("lines"), F.sum("revenue").cast("decimal(31,2)").alias("Revenue")
     )
@@ -193,11 +192,11 @@ def _invoice_totals_per_customer(src: Src) -> DataFrame:
     )
 
 
-def revenue_by_country(src: Src) -> DataFrame:
+def revenue_by_country(src: Src, ordered: bool = True) -> DataFrame:
     """Invoice totals per customer country (not billing country), largest first."""
     per_customer = _invoice_totals_per_customer(src).join(src["store_customer"].select("CustomerId", "Country"), "CustomerId")
     out = per_customer.groupBy("Country").agg(F.sum("revenue").cast("decimal(20,2)").alias("Revenue"))
-    return out.orderBy(*by_measure("Revenue", "Country"))
+    return out.orderBy(*by_measure("Revenue", "Country")) if ordered else out
 
 
 REVENUE_BY_COUNTRY_SQL = """
@@ -223,19 +222,16 @@ ORDER BY Revenue DESC NULLS FIRST, BillingCountry ASC NULLS LAST
 """
 
 
-def revenue_by_employee(src: Src) -> DataFrame:
+def revenue_by_employee(src: Src, ordered: bool = True) -> DataFrame:
     """Invoice totals per support representative's full name; unassigned customers drop out."""
-    per_rep = (
-        _invoice_totals_per_customer(src)
-        .join(src["store_customer"].select("CustomerId", "SupportRepId"), "CustomerId")
-        .groupBy("SupportRepId")
-        .agg(F.sum("revenue").alias("revenue"))
+    per_customer = _invoice_totals_per_customer(src).join(
+        src["store_customer"].select("CustomerId", "SupportRepId"), "CustomerId"
     )
     reps = src["employee"].select(F.col("EmployeeId").alias("SupportRepId"), full_name().alias("EmployeeName"))
-    out = per_rep.join(reps, "SupportRepId").groupBy("EmployeeName").agg(
+    out = per_customer.join(reps, "SupportRepId").groupBy("EmployeeName").agg(
         F.sum("revenue").cast("decimal(20,2)").alias("Revenue")
     )
-    return out.orderBy(*by_measure("Revenue", "EmployeeName"))
+    return out.orderBy(*by_measure("Revenue", "EmployeeName")) if ordered else out
 
 
 REVENUE_BY_EMPLOYEE_SQL = """
@@ -246,12 +242,12 @@ ORDER BY Revenue DESC NULLS FIRST, EmployeeName ASC NULLS LAST
 """
 
 
-def tracks_per_album(src: Src) -> DataFrame:
+def tracks_per_album(src: Src, ordered: bool = True) -> DataFrame:
     """Catalogue tracks per album title, sold or not; empty albums drop out. Largest first."""
     per_album = src["track"].groupBy("AlbumId").agg(F.count(F.lit(1)).alias("tracks"))
     titled = per_album.join(src["album"].select("AlbumId", "Title"), "AlbumId")
     out = titled.groupBy(F.col("Title").alias("AlbumTitle")).agg(F.sum("tracks").cast("bigint").alias("NumberOfTracks"))
-    return out.orderBy(*by_measure("NumberOfTracks", "AlbumTitle"))
+    return out.orderBy(*by_measure("NumberOfTracks", "AlbumTitle")) if ordered else out
 
 
 TRACKS_PER_ALBUM_SQL = """
@@ -262,16 +258,16 @@ ORDER BY NumberOfTracks DESC, AlbumTitle ASC NULLS LAST
 """
 
 
-def weekday_activity(src: Src) -> DataFrame:
+def weekday_activity(src: Src, ordered: bool = True) -> DataFrame:
     """Invoice count and revenue per day of the week, Sunday first; null dates form a last row."""
     per_day = (
         src["invoice"]
         .groupBy(weekday_number(calendar_date("InvoiceDate")).alias("dow"))
         .agg(F.count("InvoiceId").alias("TotalInvoices"), F.sum("Total").cast("decimal(20,2)").alias("TotalRevenue"))
     )
-    return per_day.orderBy(F.col("dow").asc_nulls_last()).select(
-        weekday_name(F.col("dow")).alias("DayOfWeek"), "TotalInvoices", "TotalRevenue"
-    )
+    if ordered:
+        per_day = per_day.orderBy(F.col("dow").asc_nulls_last())
+    return per_day.select(weekday_name(F.col("dow")).alias("DayOfWeek"), "TotalInvoices", "TotalRevenue")
 
 
 WEEKDAY_ACTIVITY_SQL = """
