@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import calendar_date, full_name, line_amount
 from starmart.operators.hierarchy import chain_status, reach_pairs
+from starmart.sources.tables import conform
 
 Src = Mapping[str, DataFrame]
 
@@ -215,18 +216,7 @@ SELECT *, COUNT(*) OVER (PARTITION BY InvoiceLineId) > 1 AS conflicting FROM d
 
 def conform_invoice_dates(src: Src) -> DataFrame:
     """Invoice rows in declared column order and types, date-times reduced to calendar dates."""
-    inv = src["invoice"]
-    return inv.select(
-        F.col("InvoiceId").cast("bigint"),
-        F.col("CustomerId").cast("bigint"),
-        calendar_date("InvoiceDate").alias("InvoiceDate"),
-        "BillingAddress",
-        "BillingCity",
-        "BillingState",
-        "BillingCountry",
-        "BillingPostalCode",
-        F.col("Total").cast("decimal(10,2)"),
-    )
+    return conform(src["invoice"], "invoice")
 
 
 CONFORM_INVOICE_DATES_SQL = """

@@ -2,10 +2,15 @@
 
 Every report reads the source tables (not the star), groups by a display
 label so that namesakes merge and a null label forms one group, and orders its
-rows largest first.  Measures over sale lines are aggregated per join key
-before the dimension joins (see :mod:`starmart.operators.aggregate`), which is
-exact for counts and sums and keeps the hot tracks and the reseller account
-from skewing any join.
+rows largest first.
+
+Sale lines are by far the largest table and are skewed: one track sits on
+about a tenth of all lines.  Measures over lines are therefore reduced to one
+row per join key (TrackId, or CustomerId for invoices) with a partial
+(map-side) and final aggregate before any dimension join.  Since every measure
+is a count or a sum, summing the per-key partials over the join gives exactly
+the result of joining first, including the multiplication by repeated
+dimension rows, and the hot keys never reach a join as one huge partition.
 
 Each function takes ``src``, a mapping from source table name to DataFrame,
 and returns a lazy DataFrame.  The ``*_SQL`` constants state the same results

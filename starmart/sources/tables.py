@@ -8,11 +8,15 @@ lazy DataFrames: Catalyst prunes columns and pushes filters into the scans.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmart.schemas import SOURCE_TABLES
+from starmart.schemas import SOURCE_TABLES, TABLES
+
+# Column names used by other exports of the same tables, mapped to the declared name.
+COLUMN_ALIASES = {"Minute": "Milliseconds"}
 
 
 def table_path(root: str, name: str) -> str:
@@ -54,5 +58,25 @@ def sources_from(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Source
     return Sources(spark, "", tables)
 
 
-def read_sources(spark: SparkSession, root: str, names: Iterable[str] = SOURCE_TABLES) -> dict[str, DataFrame]:
-    return {n: read_table(spark, root, n) for n in names}
+def conform(df: DataFrame, table: str, canonical_dates: bool = True, aliases: Mapping[str, str] = COLUMN_ALIASES) -> DataFrame:
+    """Give rows of ``table`` the declared column names, order and types.
+
+    Columns exported under another name are renamed, absent columns become
+    typed nulls, and values are cast with ``try_cast`` (a value that does not
+    fit becomes null; the type check reports such values).  With
+    ``canonical_dates`` the date-time columns are reduced to their calendar
+    date, the canonical form of the three date columns.
+    """
+    present = {c.lower(): c for c in df.columns}
+    renamed = df
+    for old, new in aliases.items():
+        if old.lower() in present and new.lower() not in present:
+            renamed = renamed.withColumnRenamed(present[old.lower()], new)
+            present[new.lower()] = new
+    cols = []
+    for c in TABLES[table].columns:
+        dtype = "date" if canonical_dates and c.dtype == "timestamp_ntz" else c.dtype
+        src = present.get(c.name.lower())
+        value = F.col(f"`{src}`").try_cast(dtype) if src else F.lit(None).cast(dtype)
+        cols.append(value.alias(c.name))
+    return renamed.select(*cols)

@@ -43,3 +43,8 @@ def test_column_pruning(spark):
 def test_rank_filter_limited_per_partition(spark):
     p = plan(jobs.top_tracks_per_genre(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in p
+
+
+def test_leaders_limit_each_partition_before_gathering(spark):
+    p = plan(jobs.report_leaders(spark, data_dir("sf0.001")))
+    assert "WindowGroupLimit" in p and "Partial" in p
