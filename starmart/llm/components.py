@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.joins import join_hot
 from starmart.session import checkpoint_root
 
 
@@ -35,9 +36,9 @@ def connected_components(links: DataFrame, most_rounds: int = 60) -> DataFrame:
         before = state
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        up = both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        up = join_hot(both.filter("v > u"), least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         low = up.groupBy("u").agg(F.min("v").alias("m"))
-        down = up.join(low, "u").filter("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        down = join_hot(up, low, "u").filter("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = down.unionByName(low.select("u", F.col("m").alias("v"))).distinct().checkpoint()
     else:
         raise RuntimeError(f"components did not settle within {most_rounds} rounds")

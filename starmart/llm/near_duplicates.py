@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm import textscan
 from starmart.llm.components import connected_components
+from starmart.llm.joins import join_hot
 from starmart.session import checkpoint_root
 
 SHINGLE_WORDS = 5
@@ -209,7 +210,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         "digest", F.coalesce("component", "rep").alias("shared_component")
     )
     component = F.coalesce("shared_component", "id")
-    return profiles.join(named, "digest", "left").select(
+    return join_hot(profiles, named, "digest", "left").select(
         F.col("id").alias(id_col),
         "n_shingles",
         component.alias("component_id"),

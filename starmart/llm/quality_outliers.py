@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm import textscan
+from starmart.llm.joins import join_small
 from starmart.session import checkpoint_root
 
 REPEAT_WORDS = 8
@@ -131,13 +132,13 @@ def outlier_distances(stats: DataFrame, groups: list[str]) -> DataFrame:
     spread = [F.pow((F.col("_q")[i][2] - F.col("_q")[i][0]) / 1.349, 2) + FLOORS[i] for i in range(p)]
     start = [F.col("_q")[i][1] for i in range(p)]
     start += [1 / spread[i] if i == j else F.lit(0.0) for i in range(p) for j in range(p)]
-    shapes = middle.select("_group", F.array(*start).alias("_shape"))
+    shapes = middle.select("_group", F.array(*start).alias("_shape")).checkpoint()
     estimate = F.arrow_udf(_estimate, "array<double>")
     for _ in range(CONCENTRATION_STEPS):
-        at = rows.join(shapes, "_group").withColumn("_d", _squared_distance("_shape"))
-        limit = at.groupBy("_group").agg(F.percentile_approx("_d", BULK, 2000).alias("_limit"))
+        at = join_small(rows, shapes, ["_group"]).withColumn("_d", _squared_distance("_shape"))
+        limit = at.groupBy("_group").agg(F.percentile_approx("_d", BULK, 2000).alias("_limit")).checkpoint()
         shapes = (
-            at.join(limit, "_group")
+            join_small(at, limit, ["_group"])
             .filter("_d <= _limit")
             .groupBy("_group")
             .agg(
@@ -148,9 +149,9 @@ def outlier_distances(stats: DataFrame, groups: list[str]) -> DataFrame:
             .select("_group", estimate("n", "s", "q").alias("_shape"))
             .checkpoint()
         )
-    at = rows.join(shapes, "_group", "left").withColumn("_d", _squared_distance("_shape"))
-    scale = at.groupBy("_group").agg(F.greatest(F.percentile_approx("_d", 0.5, 2000) / CHI2_MEDIAN, F.lit(1.0)).alias("_scale"))
-    return at.join(scale, "_group", "left").withColumn("distance", F.col("_d") / F.col("_scale")).drop("_group", "_shape", "_d", "_scale")
+    at = join_small(rows, shapes, ["_group"], "left").withColumn("_d", _squared_distance("_shape"))
+    scale = at.groupBy("_group").agg(F.greatest(F.percentile_approx("_d", 0.5, 2000) / CHI2_MEDIAN, F.lit(1.0)).alias("_scale")).checkpoint()
+    return join_small(at, scale, ["_group"], "left").withColumn("distance", F.col("_d") / F.col("_scale")).drop("_group", "_shape", "_d", "_scale")
 
 
 def quality_rules(
