@@ -82,7 +82,9 @@ def _write_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([pa.array(held, pa.string())], ["value"])
 
 
-def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> None:
+def write_archive(
+    pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", compression: str = "gzip"
+) -> None:
     """Write one record, or one run of segments, for each page with an id, as WARC files under ``path``.
 
     Ids are whole numbers, unique among the pages.  Of equal payloads of at least
@@ -95,7 +97,7 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
     first = read.filter(F.octet_length("html") >= LEAST_REVISIT_BYTES).groupBy("digest").agg(F.min("id").alias("first"))
     known = join_hot(read, first, "digest", "left").withColumn("first", F.when(F.col("first") != F.col("id"), F.col("first")))
     records = known.withColumn("html", F.when(F.col("first").isNull(), F.col("html"))).mapInArrow(_write_records, "value string")
-    records.write.option("lineSep", _END).text(path)
+    records.write.option("lineSep", _END).option("compression", compression).text(path)
 
 
 def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
