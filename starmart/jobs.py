@@ -15,7 +15,7 @@ from starmart.operators import checks
 from starmart.plans import publish as pub
 from pyspark.sql import functions as F
 
-from starmart.plans import analytics, dashboard, recommend, reports, star, warehouse
+from starmart.plans import analytics, catalogue, dashboard, recommend, reports, star, warehouse
 from starmart.schemas import TABLES
 from starmart.sources import dump, landing
 from starmart.sources.tables import Sources, table_path
@@ -314,6 +314,26 @@ def track_recommendations(spark: SparkSession, root: str) -> DataFrame:
     return recommend.track_recommendations(_src(spark, root))
 
 
+def playlist_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Line revenue of the tracks of each playlist, ranked."""
+    return catalogue.playlist_revenue(_src(spark, root))
+
+
+def track_length_buckets(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue tracks and sale lines per minute of track length."""
+    return catalogue.track_length_buckets(_src(spark, root))
+
+
+def employee_tenure_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Invoices and revenue per support representative and full years since hiring."""
+    return catalogue.employee_tenure_revenue(_src(spark, root))
+
+
+def revenue_by_composer(spark: SparkSession, root: str) -> DataFrame:
+    """Sale lines and revenue per single composer, largest first."""
+    return catalogue.revenue_by_composer(_src(spark, root))
+
+
 # ---------------------------------------------------------------- dashboard views
 
 
@@ -356,8 +376,7 @@ def _landing(spark: SparkSession, root: str) -> DataFrame:
 def landing_load_all(spark: SparkSession, root: str) -> DataFrame:
     """Load every landed CSV file whole or reject it; store accepted rows; one summary row per file."""
     tagged, summary = warehouse.landed_rows(_landing(spark, root))
-    for table, rows in tagged.items():
-        warehouse.append_by_origin(rows, "landed", table)
+    warehouse.store_landed(tagged, summary, pub.source_namespace("landed", root))
     return summary
 
 

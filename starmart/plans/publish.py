@@ -9,6 +9,8 @@ job) replace a table that an earlier session wrote.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.session import warehouse_root
@@ -18,6 +20,11 @@ def table_location(spark: SparkSession, namespace: str, table: str) -> str:
     return f"{warehouse_root(spark)}/{namespace}/{table}"
 
 
+def source_namespace(prefix: str, source: str) -> str:
+    """The namespace for tables that follow one source, so that two sources never share a table."""
+    return f"{prefix}_{hashlib.sha1(source.encode()).hexdigest()[:10]}"
+
+
 def qualified(namespace: str, table: str) -> str:
     return f"`{namespace}`.`{table}`"
 

@@ -26,8 +26,16 @@ def _conf(spark: SparkSession, key: str) -> str | None:
 
 
 def warehouse_root(spark: SparkSession) -> str:
-    root = _conf(spark, WAREHOUSE_CONF) or _conf(spark, "spark.sql.warehouse.dir") or "spark-warehouse"
-    return root.rstrip("/")
+    root = (_conf(spark, WAREHOUSE_CONF) or _conf(spark, "spark.sql.warehouse.dir") or "spark-warehouse").rstrip("/")
+    require_shared(spark.sparkContext.master, root)
+    return root
+
+
+def require_shared(master: str, root: str) -> None:
+    """Fail on a cluster that was given no warehouse: Spark's default is a folder of the driver's machine."""
+    local = root.startswith("file:") or "://" not in root
+    if not master.startswith("local") and local and root.endswith("spark-warehouse"):
+        raise ValueError(f"{root} is a folder of one machine; set {WAREHOUSE_CONF} to storage that the whole cluster shares")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -48,14 +56,6 @@ def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{checkpoint_root(spark)}/{job}-{digest}"
 
 
-def tune_for_scale(spark: SparkSession) -> None:
-    """Settings every job relies on: adaptive execution with skew splitting, UTC session time."""
-    spark.conf.set("spark.sql.adaptive.enabled", "true")
-    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
 def local_session(app: str = "starmart", cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A local session for development and tests (no web UI)."""
     spark = (

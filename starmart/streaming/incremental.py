@@ -12,21 +12,26 @@ shared storage: a stopped job resumes where it left off.
   micro-batch the complete, current report replaces the stored table, which
   makes a replayed batch harmless.
 * The incremental line fact joins each micro-batch of lines to the invoice
-  table and appends the rows through the file sink, whose commit log makes
-  every batch land exactly once even across restarts.
+  table and stores the rows in a partition of that batch, which a replayed
+  batch replaces.
+
+Each source has its own namespace and its own checkpoint, so streams over
+different sources never share a table.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import calendar_date, weekday_name, weekday_number
-from starmart.plans.publish import ensure_namespace, publish, stored, table_location
+from starmart.plans.publish import ensure_namespace, publish, qualified, source_namespace, stored, table_location
 from starmart.plans.star import line_fact
 from starmart.session import job_folder
 
 STREAM_NAMESPACE = "live"
+BATCH = "stream_batch"
 
 
 def stream_path(path: str) -> str:
@@ -81,9 +86,10 @@ def weekday_activity_stream(
             F.col("TotalRevenue").cast("decimal(20,2)"),
         )
 
-    ck = checkpoint or job_folder(spark, "weekday_activity_stream", invoice_path, table_location(spark, STREAM_NAMESPACE, table))
-    _run(agg, ck, _publisher(STREAM_NAMESPACE, table, finish))
-    return stored(spark, STREAM_NAMESPACE, table).orderBy(F.col("dow").asc_nulls_last()).drop("dow")
+    namespace = source_namespace(STREAM_NAMESPACE, invoice_path)
+    ck = checkpoint or job_folder(spark, "weekday_activity_stream", invoice_path, table_location(spark, namespace, table))
+    _run(agg, ck, _publisher(namespace, table, finish))
+    return stored(spark, namespace, table).orderBy(F.col("dow").asc_nulls_last()).drop("dow")
 
 
 def monthly_revenue_stream(
@@ -100,9 +106,10 @@ def monthly_revenue_stream(
     def finish(batch: DataFrame) -> DataFrame:
         return batch.select("year", "month", F.col("invoices").cast("bigint"), F.col("revenue").cast("decimal(20,2)"))
 
-    ck = checkpoint or job_folder(spark, "monthly_revenue_stream", invoice_path, table_location(spark, STREAM_NAMESPACE, table))
-    _run(agg, ck, _publisher(STREAM_NAMESPACE, table, finish))
-    return stored(spark, STREAM_NAMESPACE, table).orderBy("year", "month")
+    namespace = source_namespace(STREAM_NAMESPACE, invoice_path)
+    ck = checkpoint or job_folder(spark, "monthly_revenue_stream", invoice_path, table_location(spark, namespace, table))
+    _run(agg, ck, _publisher(namespace, table, finish))
+    return stored(spark, namespace, table).orderBy("year", "month")
 
 
 def country_revenue_stream(
@@ -117,9 +124,10 @@ def country_revenue_stream(
     def finish(batch: DataFrame) -> DataFrame:
         return batch.select("Country", F.col("Revenue").cast("decimal(20,2)"))
 
-    ck = checkpoint or job_folder(spark, "country_revenue_stream", invoice_path, customer_path, table_location(spark, STREAM_NAMESPACE, table))
-    _run(agg, ck, _publisher(STREAM_NAMESPACE, table, finish))
-    return stored(spark, STREAM_NAMESPACE, table).orderBy(F.col("Revenue").desc_nulls_first(), F.col("Country").asc_nulls_last())
+    namespace = source_namespace(STREAM_NAMESPACE, invoice_path)
+    ck = checkpoint or job_folder(spark, "country_revenue_stream", invoice_path, customer_path, table_location(spark, namespace, table))
+    _run(agg, ck, _publisher(namespace, table, finish))
+    return stored(spark, namespace, table).orderBy(F.col("Revenue").desc_nulls_first(), F.col("Country").asc_nulls_last())
 
 
 def fact_invoice_line_incremental(
@@ -128,25 +136,38 @@ def fact_invoice_line_incremental(
 ) -> DataFrame:
     """Append the line fact batch by batch as invoice lines stream in; returns the stored fact.
 
-    The file sink commits each batch's files in its own log, so a restart
-    neither loses nor repeats a batch, and readers see only committed files.
+    Every batch is written to a partition of its own, so a batch that is
+    replayed after a stop replaces its rows.  If the checkpoint was lost while
+    the table was kept, the run fails rather than repeat lines.
     """
-    lines = read_stream(spark, line_path, max_files_per_trigger)
     invoices = spark.read.parquet(invoice_path)
-    fact = line_fact(lines, invoices)
-    ensure_namespace(spark, STREAM_NAMESPACE)
-    out = table_location(spark, STREAM_NAMESPACE, table)
+    namespace = source_namespace(STREAM_NAMESPACE, line_path)
+    out = table_location(spark, namespace, table)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch_id == 0 and _last_batch(spark, out) > 0:
+            raise RuntimeError(f"{out} holds batches of an earlier stream whose checkpoint is gone; move the table away to start anew")
+        line_fact(batch, invoices).write.mode("overwrite").parquet(f"{out}/{BATCH}={batch_id}")
+
     ck = checkpoint or job_folder(spark, "fact_invoice_line_incremental", line_path, invoice_path, out)
-    q = (
-        fact.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", out)
-        .option("checkpointLocation", ck)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return spark.read.schema(fact.schema).parquet(out)
+    lines = read_stream(spark, line_path, max_files_per_trigger)
+    lines.writeStream.foreachBatch(on_batch).option("checkpointLocation", ck).trigger(availableNow=True).start().awaitTermination()
+    ensure_namespace(spark, namespace)
+    name = f"{namespace}.{table}"
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path=out, source="parquet")
+    spark.catalog.recoverPartitions(name)
+    spark.catalog.refreshTable(name)
+    return spark.table(qualified(namespace, table)).drop(BATCH)
+
+
+def _last_batch(spark: SparkSession, path: str) -> int:
+    """Highest batch number stored under ``path``; -1 if there is none."""
+    try:
+        last = spark.read.parquet(path).agg(F.max(BATCH)).first()[0]
+    except AnalysisException:
+        return -1
+    return -1 if last is None else int(last)
 
 
 __all__ = [

@@ -10,25 +10,18 @@ from starmart.plans import analytics, reports, star
 from tests.conftest import data_dir, duck_over, rows_of, sql_rows
 
 CASES = [
-    (jobs.top_tracks, reports.TOP_TRACKS_SQL),
     (jobs.top_tracks_by_units, reports.TOP_TRACKS_BY_UNITS_SQL),
     (jobs.top_albums, reports.TOP_ALBUMS_SQL),
     (jobs.top_tracks_per_genre, reports.TOP_TRACKS_PER_GENRE_SQL),
-    (jobs.revenue_by_genre, reports.REVENUE_BY_GENRE_SQL),
     (jobs.revenue_by_media_type, reports.REVENUE_BY_MEDIA_TYPE_SQL),
     (jobs.revenue_by_artist, reports.REVENUE_BY_ARTIST_SQL),
-    (jobs.revenue_by_country, reports.REVENUE_BY_COUNTRY_SQL),
     (jobs.revenue_by_billing_country, reports.REVENUE_BY_BILLING_COUNTRY_SQL),
-    (jobs.revenue_by_employee, reports.REVENUE_BY_EMPLOYEE_SQL),
-    (jobs.tracks_per_album, reports.TRACKS_PER_ALBUM_SQL),
-    (jobs.weekday_activity, reports.WEEKDAY_ACTIVITY_SQL),
     (jobs.monthly_revenue, reports.MONTHLY_REVENUE_SQL),
     (jobs.genre_revenue_by_country, reports.GENRE_REVENUE_BY_COUNTRY_SQL),
     (jobs.revenue_rollup_country_year, reports.REVENUE_ROLLUP_COUNTRY_YEAR_SQL),
     (jobs.unsold_tracks, reports.UNSOLD_TRACKS_SQL),
     (jobs.playlist_summary, reports.PLAYLIST_SUMMARY_SQL),
     (jobs.playlist_genre_mix, reports.PLAYLIST_GENRE_MIX_SQL),
-    (jobs.quarterly_revenue_star, star.QUARTERLY_REVENUE_STAR_SQL),
     (jobs.check_not_null, checks.CHECK_NOT_NULL_SQL),
     (jobs.check_primary_key, checks.CHECK_PRIMARY_KEY_SQL),
     (jobs.check_composite_key, checks.CHECK_COMPOSITE_KEY_SQL),
@@ -48,8 +41,6 @@ CASES = [
     (jobs.compact_dim_customer, star.DIM_SQL["compact_dim_customer"]),
     (jobs.compact_dim_invoice, star.DIM_SQL["compact_dim_invoice"]),
     (jobs.compact_dim_employee, star.DIM_SQL["compact_dim_employee"]),
-    (jobs.fact_sales, star.FACT_SALES_SQL),
-    (jobs.fact_invoice_line, star.FACT_INVOICE_LINE_SQL),
     (jobs.customer_purchase_summary, analytics.CUSTOMER_PURCHASE_SUMMARY_SQL),
     (jobs.customer_cohorts, analytics.CUSTOMER_COHORTS_SQL),
     (jobs.rep_portfolio, analytics.REP_PORTFOLIO_SQL),

@@ -48,3 +48,28 @@ def test_rank_filter_limited_per_partition(spark):
 def test_leaders_limit_each_partition_before_gathering(spark):
     p = plan(jobs.report_leaders(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in p and "Partial" in p
+
+
+def test_sales_fact_shuffles_lines_by_invoice_and_track_only(spark):
+    """Without broadcasts, no join on customers moves rows of line grain."""
+    held = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        root = data_dir("sf0.001")
+        for df, keys in ((star.fact_sales(Sources(spark, root)), {"InvoiceId", "TrackId"}), (jobs.genre_revenue_by_country(spark, root), {"InvoiceId"})):
+            moved = [x for x in plan(df).splitlines() if "Exchange hashpartitioning" in x]
+            lines = plan(df).splitlines()
+            found = set()
+            for at, line in enumerate(lines):
+                if "Exchange hashpartitioning" in line:
+                    depth = len(line) - len(line.lstrip(" :+-"))
+                    below = []
+                    for x in lines[at + 1 :]:
+                        if len(x) - len(x.lstrip(" :+-")) <= depth:
+                            break
+                        below.append(x)
+                    if any("InvoiceLineId" in x or "Quantity" in x for x in below) and not any("Aggregate" in x for x in below):
+                        found.add(line.split("hashpartitioning(")[1].split("#")[0])
+            assert moved and found == keys
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", held)
