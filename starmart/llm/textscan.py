@@ -3,7 +3,7 @@
 A whole Arrow batch is treated as one array of UTF-8 bytes.  Every character
 class used here splits on ASCII characters only, so bytes of longer characters
 can be classified without decoding them.  Memory stays bounded because bytes
-are hashed in pieces of about a megabyte, cut between words.
+are hashed in pieces of a quarter of a megabyte, cut between words.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE = 1 << 20
+PIECE = 1 << 18
 _MUL = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 _SPACE = np.isin(np.arange(256), [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])

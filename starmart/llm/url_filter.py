@@ -16,6 +16,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.joins import join_small
+from starmart.session import checkpoint_root
+
 FEATURES = (
     "host_length", "path_length", "rest_length", "labels", "depth", "digit_share", "hyphens", "entropy", "parameters", "suffix_blocked"
 )
@@ -103,7 +106,7 @@ def _with_features(urls: DataFrame, suffixes: DataFrame) -> DataFrame:
     others = [F.col(c) for c in urls.columns]
     return (
         urls.select(*others, suffix(F.col("host")).alias("suffix"), *lexical_features(F.col("url"), F.col("host"), F.col("path")))
-        .join(suffixes, "suffix", "left")
+        .transform(lambda rows: join_small(rows, suffixes, ["suffix"], "left"))
         .withColumn("suffix_blocked", (F.coalesce("blocked", F.lit(0.0)) + PRIOR) / (F.coalesce("seen", F.lit(0.0)) + 2 * PRIOR))
     )
 
@@ -114,9 +117,10 @@ def fit_url_model(labelled: DataFrame, most_labelled: int = MOST_LABELLED, trees
     Suffix statistics cover all labelled rows, the trees up to ``most_labelled``.
     Without two different labels the model always answers with the one there is, or allows.
     """
+    checkpoint_root(labelled.sparkSession)
     suffixes = labelled.groupBy(suffix(F.col("host")).alias("suffix")).agg(
         F.sum("label").cast("double").alias("blocked"), F.count("*").cast("double").alias("seen")
-    )
+    ).checkpoint()
     low, high = labelled.agg(F.min("label"), F.max("label")).first()
     if low is None or low == high:
         return UrlModel(None, suffixes, float(low or 0))
