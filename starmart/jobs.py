@@ -15,10 +15,10 @@ from starmart.operators import checks
 from starmart.plans import publish as pub
 from pyspark.sql import functions as F
 
-from starmart.plans import analytics, catalogue, dashboard, recommend, reports, star, warehouse
+from starmart.plans import analytics, catalogue, dashboard, deliveries, recommend, reports, star, warehouse
 from starmart.schemas import TABLES
 from starmart.sources import dump, landing
-from starmart.sources.tables import Sources, table_path
+from starmart.sources.tables import Sources, read_table, table_path
 from starmart.session import checkpoint_root
 from starmart.streaming import incremental
 
@@ -419,6 +419,32 @@ def landed_batch_refresh(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.landed_batch_refresh(_src(spark, root), _landing(spark, root), warehouse.store_namespace(root))
 
 
+def dump_warehouse_build(spark: SparkSession, root: str) -> DataFrame:
+    """Load the source tables from full SQL dumps, publish both stars, and return the sales fact."""
+    return warehouse.build_from_dumps(read_table(spark, root, "dump_line"))
+
+
+def clean_warehouse_build(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine source rows that break declared rules, build both stars from the rest, and count each verdict."""
+    return warehouse.clean_build(_src(spark, root), pub.source_namespace("judged", root))
+
+
+def delivered_sales_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Merge dated deliveries into the invoice and line tables, then publish and return the line fact over them."""
+    merged, files = deliveries.merged_sales(_src(spark, root), read_table(spark, root, "delivery_line"))
+    namespace = pub.source_namespace("merged", root)
+    tables = {name: pub.publish(rows, namespace, name) for name, rows in merged.items()}
+    fact = pub.publish(star.line_fact(tables["invoice_line"], tables["invoice"]), "star_compact", "fact_invoice_line")
+    pub.publish(files, namespace, "delivered_files")
+    return fact
+
+
+def customer_history(spark: SparkSession, root: str) -> DataFrame:
+    """Publish and return every version of each customer's delivered record."""
+    history = deliveries.customer_history(read_table(spark, root, "delivery_line"))
+    return pub.publish(history, "star", "dim_customer_history")
+
+
 # ---------------------------------------------------------------- streams
 
 
