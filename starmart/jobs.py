@@ -310,8 +310,8 @@ def heavy_hitter_tracks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def track_recommendations(spark: SparkSession, root: str) -> DataFrame:
-    """Top ten tracks per customer from implicit purchase feedback."""
-    return recommend.track_recommendations(_src(spark, root))
+    """Ten tracks new to each customer, from what customers of like taste buy."""
+    return recommend.track_recommendations(recommend.purchases(_src(spark, root)))
 
 
 def playlist_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -348,8 +348,10 @@ def dashboard_feed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def star_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    """Laws tying the stars and reports together, one row per law."""
-    return dashboard.star_reconciliation(_src(spark, root))
+    """Publish both facts and the date dimension, and check the laws that tie them to the reports and sources."""
+    return dashboard.star_reconciliation(
+        _src(spark, root), fact_sales(spark, root), fact_invoice_line(spark, root), dim_date(spark, root)
+    )
 
 
 # ---------------------------------------------------------------- warehouse runs

@@ -7,21 +7,21 @@ leading rows of each report with ties kept and each leader's lead over the
 next row.  ``star_reconciliation`` checks laws that any correct build of the
 stars and reports satisfies.
 
-None of these numbers rows with an unpartitioned window over a whole report:
-positions are a per-measure-value numbering plus an offset from a histogram of
-measure values, and leaders come from a ``rank``/``dense_rank`` filter that
+None of these numbers rows with a window over a whole report: rows are spread
+over sorted ranges and numbered within each, and leaders come from a ``rank``/``dense_rank`` filter that
 Spark evaluates per partition before anything is gathered.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.indexing import number_within
 from starmart.plans import reports
-from starmart.plans.star import dim_date, fact_invoice_line, fact_sales
 from starmart.functions import line_amount
 from starmart.functions.calendar import WEEKDAY_NAMES
 
@@ -45,62 +45,41 @@ PANELS = (
 VALUE = "decimal(38,2)"
 
 
-def _label_order(label: str):
-    return F.col(label).asc_nulls_last()
+def stacked_panels(src: Src) -> DataFrame:
+    """All reports' rows in one table: panel, label, sort_value and its measures (metric, value).
 
-
-def positions(df: DataFrame, label: str, measure: str) -> DataFrame:
-    """Add ``position``: 1-based place by measure descending (null first), then label (null last).
-
-    position = rows with a larger measure (nulls count as largest) + place
-    among the rows sharing this measure.  The first term comes from a
-    histogram of measure values, the second from a window partitioned by the
-    measure value.
+    ``sort_value`` orders a panel largest first, null before all: the first
+    measure, or for weekdays Sunday to Saturday and the null date last.
     """
-    key = F.struct(F.col(measure).isNull().alias("is_null"), F.col(measure).alias("m"))
-    keyed = df.withColumn("_key", key)
-    hist = keyed.groupBy("_key").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(F.col("_key.is_null").desc(), F.col("_key.m").desc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = hist.select("_key", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    within = Window.partitionBy("_key").orderBy(_label_order(label))
-    numbered = keyed.withColumn("_rn", F.row_number().over(within))
-    return numbered.join(offsets, "_key").withColumn("position", (F.col("_off") + F.col("_rn")).cast("int")).drop(
-        "_key", "_off", "_rn"
-    )
-
-
-def dashboard_feed(src: Src) -> DataFrame:
-    """All six dashboard reports as one long table: panel, position, label, metric, value."""
     parts = []
     for panel, build, label, measures in PANELS:
-        rep = build(src)
+        sort_value = F.col(measures[0])
         if panel == "weekday_activity":
-            placed = _weekday_positions(rep, label)
-        else:
-            placed = positions(rep, label, measures[0])
-        for m in measures:
-            parts.append(
-                placed.select(
-                    F.lit(panel).alias("panel"),
-                    F.col("position").cast("int").alias("position"),
-                    F.col(label).cast("string").alias("label"),
-                    F.lit(m).alias("metric"),
-                    F.col(m).cast(VALUE).alias("value"),
-                )
+            day = F.array_position(F.array(*[F.lit(d) for d in WEEKDAY_NAMES]), F.col(label))
+            sort_value = -F.coalesce(day, F.lit(len(WEEKDAY_NAMES) + 1))
+        values = [F.struct(F.lit(m).alias("metric"), F.col(m).cast(VALUE).alias("value")) for m in measures]
+        parts.append(
+            build(src).select(
+                F.lit(panel).alias("panel"),
+                F.col(label).cast("string").alias("label"),
+                sort_value.cast(VALUE).alias("sort_value"),
+                F.array(*values).alias("measures"),
             )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        )
+    return reduce(DataFrame.unionByName, parts)
 
 
-def _weekday_positions(rep: DataFrame, label: str) -> DataFrame:
-    """Number the (at most eight) weekday rows Sunday to Saturday, the null-date row last."""
-    day = F.array_position(F.array(*[F.lit(d) for d in WEEKDAY_NAMES]), F.col(label))
-    w = Window.orderBy(F.col("_day").asc_nulls_last())
-    return rep.withColumn("_day", day).withColumn("position", F.row_number().over(w)).drop("_day")
+def dashboard_feed(src: Src) -> DataFrame:
+    """All six dashboard reports as one long table: panel, position, label, metric, value.
+
+    position is a row's place in its report: by measure descending (null
+    first), then label (null last); weekdays from Sunday.
+    """
+    order = [F.col("sort_value").desc_nulls_first(), F.col("label").asc_nulls_last()]
+    placed = number_within(stacked_panels(src), "panel", order, "position")
+    return placed.select("panel", F.col("position").cast("int").alias("position"), "label", F.explode("measures").alias("m")).select(
+        "panel", "position", "label", "m.metric", "m.value"
+    )
 
 
 def report_leaders(src: Src, max_rank: int = 3) -> DataFrame:
@@ -139,9 +118,12 @@ def report_leaders(src: Src, max_rank: int = 3) -> DataFrame:
     return out
 
 
-def star_reconciliation(src: Src) -> DataFrame:
+def star_reconciliation(src: Src, sales: DataFrame, lines: DataFrame, dates: DataFrame) -> DataFrame:
     """Four laws tying the stars and reports to each other and to the source tables.
 
+    ``sales``, ``lines`` and ``dates`` are the published sales fact, line fact
+    and date dimension.
+
     weekday_revenue: the weekday report's revenue sums to the invoice totals.
     sales_within_lines: every sales-fact line id is a line id of the line fact.
     sales_dates_known: every sales-fact date is in the date dimension.
@@ -152,14 +134,13 @@ def star_reconciliation(src: Src) -> DataFrame:
     invoice_sum = src["invoice"].agg(F.sum("Total")).scalar()
     law1 = F.coalesce(weekday_sum == invoice_sum, weekday_sum.isNull() & invoice_sum.isNull())
 
-    sales = fact_sales(src)
-    line_ids = fact_invoice_line(src).select(F.col("InvoiceLineId").alias("invoice_line_id")).distinct()
+    line_ids = lines.select(F.col("InvoiceLineId").alias("invoice_line_id")).distinct()
     unmatched_lines = sales.select("invoice_line_id").join(line_ids, "invoice_line_id", "left_anti").agg(F.count(F.lit(1)))
-    dates = dim_date(src).select("date_id").where(F.col("date_id").isNotNull())
+    dates = dates.select("date_id").where(F.col("date_id").isNotNull())
     unknown_dates = (
         sales.select("date_id").where(F.col("date_id").isNotNull()).join(dates, "date_id", "left_anti").agg(F.count(F.lit(1)))
     )
-    fact_sum = fact_invoice_line(src).agg(F.sum("TotalAmount")).scalar()
+    fact_sum = lines.agg(F.sum("TotalAmount")).scalar()
     inv_per_id = src["invoice"].groupBy("InvoiceId").agg(F.count(F.lit(1)).alias("k"))
     expected = (
         src["invoice_line"]

@@ -104,7 +104,8 @@ def test_links_count_null_and_unmatched_separately(src):
 
 
 def test_reconciliation_passes(src):
-    assert all(r["passed"] for r in dashboard.star_reconciliation(src).collect())
+    laws = dashboard.star_reconciliation(src, star.fact_sales(src), star.fact_invoice_line(src), star.dim_date(src))
+    assert all(r["passed"] for r in laws.collect())
 
 
 def test_rep_portfolio_and_rollup(src):
