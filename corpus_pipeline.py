@@ -18,6 +18,11 @@ from starmart.session import checkpoint_root
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The columns of documents, and a key that tells documents apart even if their id is missing or repeated."""
+    return docs.select(*COLUMNS, F.struct("doc_id", F.xxhash64("text").alias("text")).alias("_key"))
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set ``lang`` to the language found, and drop documents in which none can be: those without a letter."""
     model = language_id.fit_language_model(docs)
@@ -26,7 +31,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, and one row of each document."""
+    """Keep one document of each group of near-duplicates, and one row of each id; rows without an id go."""
     kept = near_duplicates.near_duplicate_groups(docs).filter("kept").select("doc_id").distinct()
     return docs.select(*COLUMNS).join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
@@ -34,15 +39,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
     benchmark = spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet")
-    hits = decontamination.benchmark_hits(docs, benchmark).filter("contaminated").select("doc_id")
-    return docs.select(*COLUMNS).join(hits, "doc_id", "left_anti")
+    keyed = _keyed(docs)
+    hits = decontamination.benchmark_hits(keyed, benchmark, id_col="_key").filter("contaminated").select("_key")
+    return keyed.join(hits, "_key", "left_anti").select(*COLUMNS)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets by a mark that tells live-looking ones from copied examples; all documents stay."""
-    found = secret_scan.scan_secrets(docs).filter(F.size("found") > 0).select("doc_id", "found").dropDuplicates(["doc_id"])
+    keyed = _keyed(docs)
+    found = secret_scan.scan_secrets(keyed, id_col="_key").filter(F.size("found") > 0).select("_key", "found").dropDuplicates(["_key"])
     text = secret_scan.redact(F.col("text"), F.col("found"))
-    changed = docs.select(*COLUMNS).join(found, "doc_id", "left").withColumn("text", text)
+    changed = keyed.join(found, "_key", "left").withColumn("text", text)
     return changed.withColumn("n_chars", F.when(F.col("found").isNull(), F.col("n_chars")).otherwise(F.length("text"))).select(*COLUMNS)
 
 
