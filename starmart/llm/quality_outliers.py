@@ -4,7 +4,8 @@ Documents of one language from one source look alike in most statistics.  For
 each such group a minimum-covariance-determinant estimate gives the centre and
 spread of its bulk: starting from medians, the rows closest to the centre are
 used to estimate centre and covariance anew, a few times over.  Documents whose
-Mahalanobis distance from the bulk is extreme are rejected.
+Mahalanobis distance from the bulk is extreme are rejected.  Documents of a
+small group are held against the bulk of their language, or of all documents.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ MOST_REPEATED_PERCENT = 30
 #: Share of a group that its estimate rests on.
 BULK = 0.75
 CONCENTRATION_STEPS = 3
-#: Groups with fewer rows reject nothing: five statistics need more to estimate a covariance.
+#: Rows of smaller groups are judged within a wider one: five statistics need more to estimate a covariance.
 FEWEST_ROWS = 40
 #: Median of the chi-square distribution with five degrees of freedom; scales distances.
 CHI2_MEDIAN = 4.351
@@ -116,26 +117,38 @@ def _squared_distance(shape: str) -> Column:
     return sum(terms[1:], terms[0])
 
 
+def _judging_groups(rows: DataFrame) -> DataFrame:
+    """(_levels, _home, _of) for each narrowest group: where its rows are judged, and which estimates they count towards."""
+    counts = rows.groupBy("_levels").agg(F.count("*").alias("_n")).checkpoint()
+    levels = counts.select("_levels", "_n", F.posexplode("_levels").alias("_at", "_group"))
+    sizes = levels.groupBy("_group").agg(F.sum("_n").alias("_size"))
+    enough = (F.col("_size") >= FEWEST_ROWS) | (F.col("_at") == F.size("_levels") - 1)
+    homes = levels.join(sizes, "_group").filter(enough).groupBy("_levels").agg(F.min_by("_group", "_at").alias("_home")).checkpoint()
+    used = homes.select(F.col("_home").alias("_group")).distinct()
+    return homes.join(levels.join(used, "_group").groupBy("_levels").agg(F.collect_set("_group").alias("_of")), "_levels").checkpoint()
+
+
 def outlier_distances(stats: DataFrame, groups: list[str]) -> DataFrame:
-    """Add ``distance``, the squared robust distance of each row from the bulk of its group; null in small groups.
+    """Add ``distance``, the squared robust distance of each row from the bulk of its group.
 
-    ``stats`` has the feature columns; the group columns may hold nulls, which form a group of their
-    own.  Every row counts towards its group's estimate.  Only sums and
+    ``stats`` has the feature columns; the group columns, widest first, may hold nulls, which form a group of their
+    own.  A group of fewer than ``FEWEST_ROWS`` rows is judged within the next wider one that has
+    enough, at last within all rows.  Every row counts towards the estimate of each group that it lies in.  Only sums and
     quantile summaries of a group travel, so a group may hold most rows.
     """
-    key = F.to_json(F.array(*[F.col(g).cast("string") for g in groups]))
-    rows = stats.withColumn("_group", key).checkpoint()
+    level = lambda n: F.to_json(F.array(*[F.col(g).cast("string") for g in groups[:n]])) if n else F.lit("[]")
+    rows = stats.withColumn("_levels", F.array(*[level(n) for n in range(len(groups), -1, -1)])).checkpoint()
+    homes = _judging_groups(rows)
+    members = join_small(rows, homes, ["_levels"]).select(*FEATURES, F.explode("_of").alias("_group"))
     p = len(FEATURES)
-    middle = rows.groupBy("_group").agg(
-        F.count("*").alias("_n"), F.array(*[F.percentile_approx(f, [0.25, 0.5, 0.75], 2000) for f in FEATURES]).alias("_q")
-    ).filter(F.col("_n") >= FEWEST_ROWS)
+    middle = members.groupBy("_group").agg(F.array(*[F.percentile_approx(f, [0.25, 0.5, 0.75], 2000) for f in FEATURES]).alias("_q"))
     spread = [F.pow((F.col("_q")[i][2] - F.col("_q")[i][0]) / 1.349, 2) + FLOORS[i] for i in range(p)]
     start = [F.col("_q")[i][1] for i in range(p)]
     start += [1 / spread[i] if i == j else F.lit(0.0) for i in range(p) for j in range(p)]
     shapes = middle.select("_group", F.array(*start).alias("_shape")).checkpoint()
     estimate = F.arrow_udf(_estimate, "array<double>")
     for _ in range(CONCENTRATION_STEPS):
-        at = join_small(rows, shapes, ["_group"]).withColumn("_d", _squared_distance("_shape"))
+        at = join_small(members, shapes, ["_group"]).withColumn("_d", _squared_distance("_shape"))
         limit = at.groupBy("_group").agg(F.percentile_approx("_d", BULK, 2000).alias("_limit")).checkpoint()
         shapes = (
             join_small(at, limit, ["_group"])
@@ -149,9 +162,10 @@ def outlier_distances(stats: DataFrame, groups: list[str]) -> DataFrame:
             .select("_group", estimate("n", "s", "q").alias("_shape"))
             .checkpoint()
         )
-    at = join_small(rows, shapes, ["_group"], "left").withColumn("_d", _squared_distance("_shape"))
-    scale = at.groupBy("_group").agg(F.greatest(F.percentile_approx("_d", 0.5, 2000) / CHI2_MEDIAN, F.lit(1.0)).alias("_scale")).checkpoint()
-    return join_small(at, scale, ["_group"], "left").withColumn("distance", F.col("_d") / F.col("_scale")).drop("_group", "_shape", "_d", "_scale")
+    at = join_small(members, shapes, ["_group"]).withColumn("_d", _squared_distance("_shape"))
+    scale = at.groupBy("_group").agg(F.greatest(F.percentile_approx("_d", 0.5, 2000) / CHI2_MEDIAN, F.lit(1.0)).alias("_scale"))
+    judges = homes.select("_levels", F.col("_home").alias("_group")).join(shapes, "_group").join(scale, "_group").drop("_group").checkpoint()
+    return join_small(rows, judges, ["_levels"]).withColumn("distance", _squared_distance("_shape") / F.col("_scale")).drop("_levels", "_shape", "_scale")
 
 
 def quality_rules(
@@ -161,7 +175,7 @@ def quality_rules(
 
     ``base_failed``: fewer than ``FEWEST_WORDS`` words, or more than
     ``MOST_REPEATED_PERCENT`` percent of words in repeated runs.  Other rows are kept unless they are
-    extreme outliers of their language and source.  Null and empty texts have
+    extreme outliers of their language and source, or of a wider group where these have few rows.  Null and empty texts have
     no words and fail.  Repeated rows give repeated results; other columns are ignored.
     """
     checkpoint_root(docs.sparkSession)
@@ -182,5 +196,5 @@ def quality_rules(
     judged = outlier_distances(measured, ["_lang", "_source"])
     return judged.select(
         id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance",
-        (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= FARTHEST)).alias("kept"),
+        (~F.col("base_failed") & (F.col("distance") <= FARTHEST)).alias("kept"),
     )

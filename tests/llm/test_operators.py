@@ -229,3 +229,12 @@ def test_quality_statistics_and_outliers(spark):
     assert (got[301]["n_words"], got[301]["n_dup_lines"], got[301]["n_repeat_words"]) == (33, 1, 32) and got[301]["base_failed"]
     assert got[904]["word_chars"] == 70_000 and all(got[r[0]]["base_failed"] for r in ODD)
     assert quality_outliers.quality_rules(frame(spark, [])).count() == 0
+
+
+def test_quality_outliers_of_small_groups(spark):
+    rng = random.Random(6)
+    rows = [(i, " ".join(words(rng, 80)) + ".", "en" if i % 9 else "fr", f"s{i % 10}") for i in range(100)]
+    rows += [(300, " ".join(w.upper() + "!#" for w in words(rng, 80)), "en", "s1"), (301, rows[0][1].replace(" ", "#$% "), "fr", None)]
+    got = by_id(quality_outliers.quality_rules(frame(spark, rows)))
+    assert all(r["distance"] is not None for r in got.values())
+    assert {i for i, r in got.items() if not r["kept"]} == {300, 301}
