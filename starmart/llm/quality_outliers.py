@@ -29,11 +29,12 @@ CONCENTRATION_STEPS = 3
 FEWEST_ROWS = 40
 #: Median of the chi-square distribution with five degrees of freedom; scales distances.
 CHI2_MEDIAN = 4.351
-#: Squared distance over which a document is rejected.
-FARTHEST = 150.0
+#: Squared distance over which a document is rejected: the 99.9 % point of the same distribution.
+FARTHEST = 20.515
 FEATURES = ("f_length", "f_symbols", "f_upper", "f_marks", "f_repeats")
-#: Variances added to the diagonal, for statistics that hardly vary within a group.
-FLOORS = (0.01, 0.002, 0.002, 0.002, 0.002)
+#: Variances added to the diagonal, for statistics that hardly vary within a group: about those of plain prose in one
+#: language, and for repeats, which most texts lack, that among texts with any.
+FLOORS = (0.0015, 0.0003, 0.0003, 0.0003, 0.01)
 
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _UPPER = (np.arange(256) >= 65) & (np.arange(256) <= 90)

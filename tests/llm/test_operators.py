@@ -238,3 +238,15 @@ def test_quality_outliers_of_small_groups(spark):
     got = by_id(quality_outliers.quality_rules(frame(spark, rows)))
     assert all(r["distance"] is not None for r in got.values())
     assert {i for i, r in got.items() if not r["kept"]} == {300, 301}
+
+
+def test_quality_outliers_with_some_symbols_or_repeats(spark):
+    rng = random.Random(7)
+    rows = [(i, " ".join(words(rng, 80)) + ".", "en", "s") for i in range(200)]
+    run = " ".join(words(rng, 12))
+    rows.append((300, " ".join(w + "#" * (k % 2) for k, w in enumerate(words(rng, 80))), "en", "s"))
+    rows.append((301, f"{run} {' '.join(words(rng, 62))} {run}", "en", "s"))
+    got = by_id(quality_outliers.quality_rules(frame(spark, rows)))
+    assert 0.1 < got[300]["n_symbols"] / got[300]["word_chars"] < 0.2 and got[301]["n_repeat_words"] == 24
+    assert not any(got[i]["base_failed"] or got[i]["kept"] for i in (300, 301))
+    assert sum(got[i]["kept"] for i in range(200)) >= 198
