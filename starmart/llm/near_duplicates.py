@@ -10,15 +10,17 @@ block spans all of them; in a dense region the same number of rows spans only
 documents that agree much deeper, so depth adapts to the region.  Candidates
 are confirmed on whole shingle sets, and confirmed links are joined into groups.
 
-A linked pair shares the first value of an order with a probability of at least
-the similarity threshold, so a pair on its own is missed by all ``ORDERS`` orders with a
-probability of at most ``0.25 ** ORDERS``, about one in a million.
+The forest finds most links, but not all: blocks cut long runs, and each document
+proposes only some neighbours.  An exact join finds every link that is left between
+two groups.  Put all shingles in one fixed order, rare ones first: two sets that
+are similar enough then share one among the first quarter of each.  Links within a
+group change nothing, so large groups of copies cost the join little.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +43,12 @@ ESTIMATE = 0.55
 #: Estimated similarity to a hub from which no other candidate is needed.
 SURE = 0.92
 
+#: Documents in the sample that tells common shingles, and how many of them hold a common one.
+SAMPLE = 10_000
+COMMON = 5
+#: Rows compared with a whole run at a time.
+STRIP = 256
+
 _FACTORS = textscan.numbers(SIGNATURE, 3)
 _SEQUENCES = np.stack([np.random.RandomState(k).permutation(SIGNATURE)[:PREFIX] for k in range(ORDERS)])
 _SEQUENCES[:, 0] = np.arange(ORDERS)
@@ -169,6 +177,71 @@ def _neighbour_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield emit(cut(last=True))
 
 
+def _leading(common: np.ndarray) -> Callable[[pa.Array], pa.Array]:
+    """Function for the set size and leading shingles of each text, as short hashes: those outside ``common`` first, then by hash."""
+
+    def lead(texts: pa.Array) -> pa.Array:
+        found, sizes = [], []
+        for shingles in _shingle_sets(texts):
+            size = len(shingles)
+            sizes.append(size)
+            most = size - -(-SIMILARITY_PERCENT * size // 100) + 1 if size else 0
+            if len(common) and size:
+                late = common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] == shingles
+                shingles = np.concatenate([shingles[~late][:most], shingles[late][:most]])
+            found.append(shingles[:most].astype(np.uint32).view(np.int32))
+        ends = np.concatenate([[0], np.cumsum([len(f) for f in found])]).astype(np.int32)
+        keys = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found) if found else np.zeros(0, np.int32)))
+        return pa.StructArray.from_arrays([pa.array(sizes, pa.int32()), keys], ["size", "keys"])
+
+    return lead
+
+
+def _bridges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of different groups that share a leading shingle, from rows (key, id, part, size, at) sorted by key.
+
+    A pair is left out if the shingles from the shared one on are too few for the overlap that a link needs.
+    """
+    names = ["key", "id", "part", "size", "at"]
+    share = SIMILARITY_PERCENT / (100 + SIMILARITY_PERCENT) - 1e-9
+
+    def pairs(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
+        edges = np.flatnonzero(np.diff(rows[0])) + 1
+        begins, ends = np.r_[0, edges], np.r_[edges, rows.shape[1]]
+        mixed = np.minimum.reduceat(rows[2], begins) != np.maximum.reduceat(rows[2], begins)
+        found, waiting = [], 0
+        for lo, hi in zip(begins[mixed], ends[mixed], strict=True):
+            _, ids, part, size, at = rows[:, lo:hi]
+            left = size - at
+            for top in range(0, hi - lo, STRIP):
+                strip = slice(top, top + STRIP)
+                need = share * (size[strip, None] + size[None, :])
+                a, b = np.nonzero((part[strip, None] < part[None, :]) & (left[strip, None] >= need) & (left[None, :] >= need))
+                found.append(np.stack([ids[strip][a], ids[b], part[strip][a], part[b]]))
+                waiting += len(a)
+                if waiting > 100_000:
+                    yield emit(found)
+                    found, waiting = [], 0
+        if waiting:
+            yield emit(found)
+
+    def emit(found: list[np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found, axis=1)], ["a", "b", "part_a", "part_b"])
+
+    waiting = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = np.stack([batch[n].to_numpy(zero_copy_only=False).astype(np.int64) for n in names])
+        last = int(np.searchsorted(rows[0], rows[0, -1]))
+        if last or (waiting and waiting[0][0, 0] != rows[0, 0]):
+            yield from pairs(np.concatenate([*waiting, rows[:, :last]], axis=1))
+            waiting = []
+        waiting.append(rows[:, last:])
+    if waiting:
+        yield from pairs(np.concatenate(waiting, axis=1))
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_shingles, component_id, kept) for every row of ``docs``.
 
@@ -196,19 +269,33 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     ordered = heads.repartitionByRange("place", "id").sortWithinPartitions("place", "id").select("place", "id", "signature")
     pairs = ordered.mapInArrow(_neighbour_pairs, "a bigint, b bigint").filter("a <> b").distinct().checkpoint()
 
-    involved = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = texts.join(involved, "id", "left_semi").dropDuplicates(["id"]).select("id", shingles("text").alias("s"))
-    links = (
-        pairs.join(sets.select(F.col("id").alias("a"), F.col("s").alias("s_a")), "a")
-        .join(sets.select(F.col("id").alias("b"), F.col("s").alias("s_b")), "b")
-        .withColumn("both", F.size(F.array_intersect("s_a", "s_b")))
-        .filter(F.expr(f"100 * both >= {SIMILARITY_PERCENT} * (size(s_a) + size(s_b) - both)"))
-        .select("a", "b")
-    )
-    groups = connected_components(links)
-    named = classes.join(groups, classes["rep"] == groups["node"], "left").select(
-        "digest", F.coalesce("component", "rep").alias("shared_component")
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        involved = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+        sets = texts.join(involved, "id", "left_semi").dropDuplicates(["id"]).select("id", shingles("text").alias("s"))
+        return (
+            pairs.join(sets.select(F.col("id").alias("a"), F.col("s").alias("s_a")), "a")
+            .join(sets.select(F.col("id").alias("b"), F.col("s").alias("s_b")), "b")
+            .withColumn("both", F.size(F.array_intersect("s_a", "s_b")))
+            .filter(F.expr(f"100 * both >= {SIMILARITY_PERCENT} * (size(s_a) + size(s_b) - both)"))
+            .select(*pairs.columns)
+        )
+
+    groups = connected_components(confirmed(pairs))
+    parts = classes.join(groups, classes["rep"] == groups["node"], "left").select("digest", "rep", F.coalesce("component", "rep").alias("part")).checkpoint()
+
+    # Links that the forest missed between its groups.
+    one_in = max(1, profiles.count() // SAMPLE)
+    sample = texts.filter(F.pmod(F.xxhash64("id"), F.lit(one_in)) == 0).select(F.explode(shingles("text")).alias("s"))
+    common = sample.groupBy("s").count().filter(F.col("count") >= COMMON).select("s").toArrow()["s"].to_numpy()
+    lead = F.arrow_udf(_leading(np.sort(common.astype(np.int64).view(np.uint64))), "struct<size: int, keys: array<int>>")
+    leading = (
+        texts.select("id", lead("text").alias("l"))
+        .join(parts.select(F.col("rep").alias("id"), "part").distinct(), "id")
+        .select("id", "part", "l.size", F.posexplode("l.keys").alias("at", "key"))
     )
+    bridges = leading.repartition("key").sortWithinPartitions("key").mapInArrow(_bridges, "a bigint, b bigint, part_a bigint, part_b bigint")
+    joined = connected_components(confirmed(bridges.distinct().checkpoint()).select(F.col("part_a").alias("a"), F.col("part_b").alias("b")))
+    named = parts.join(joined, parts["part"] == joined["node"], "left").select("digest", F.coalesce("component", "part").alias("shared_component"))
     component = F.coalesce("shared_component", "id")
     return join_hot(profiles, named, "digest", "left").select(
         F.col("id").alias(id_col),

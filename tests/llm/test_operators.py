@@ -63,6 +63,21 @@ def test_near_duplicates_equal_brute_force(spark):
         assert (r["n_shingles"], r["component_id"], r["kept"]) == (len(sets[r[0]]), group[r[0]], group[r[0]] == r[0])
 
 
+def test_one_weak_link_joins_two_groups_of_copies(spark):
+    rng = random.Random(8)
+    base = [f"w8.{k}" for k in range(400)]
+    far = base[:345] + [f"v{k}" for k in range(55)]
+    edited = lambda text, k: text[:k] + ["changed" + str(rng.random())] + text[k + 1 :]
+    rows = [(50, " ".join(base), "en", "s"), (150, " ".join(far), "en", "s")]
+    for first, text, at in ((0, base, 20), (100, far, 200)):
+        centre = edited(edited(text, at), at + 8)
+        rows += [(first + i, " ".join(edited(centre, 260 + 2 * i) if i else centre), "en", "s") for i in range(40)]
+    sets = {r[0]: shingles(r[1]) for r in rows}
+    links = [(a, b) for a in sets for b in sets if a < 100 <= b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    assert links == [(50, 150)]
+    assert {r["component_id"] for r in near_duplicates.near_duplicate_groups(frame(spark, rows)).collect()} == {0}
+
+
 def test_near_duplicates_without_rows_or_ids(spark):
     assert near_duplicates.near_duplicate_groups(frame(spark, [])).count() == 0
     got = near_duplicates.near_duplicate_groups(frame(spark, [(None, "a b c", None, None), (3, "a b c", None, None)])).collect()
