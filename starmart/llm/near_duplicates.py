@@ -13,7 +13,7 @@ are confirmed on whole shingle sets, and confirmed links are joined into groups.
 The forest finds most links, but not all: blocks cut long runs, and each document
 proposes only some neighbours.  An exact join finds every link that is left between
 two groups.  Put all shingles in one fixed order, rare ones first: two sets that
-are similar enough then share one among the first quarter of each.  Links within a
+are similar enough then share some among little more than the first quarter of each.  Links within a
 group change nothing, so large groups of copies cost the join little.
 """
 
@@ -46,6 +46,8 @@ SURE = 0.92
 #: Documents in the sample that tells common shingles, and how many of them hold a common one.
 SAMPLE = 10_000
 COMMON = 5
+#: Leading shingles that two documents must share to be compared; each set shows as many more.
+SHARED = 8
 #: Rows compared with a whole run at a time.
 STRIP = 256
 
@@ -185,7 +187,7 @@ def _leading(common: np.ndarray) -> Callable[[pa.Array], pa.Array]:
         for shingles in _shingle_sets(texts):
             size = len(shingles)
             sizes.append(size)
-            most = size - -(-SIMILARITY_PERCENT * size // 100) + 1 if size else 0
+            most = size - -(-SIMILARITY_PERCENT * size // 100) + SHARED
             if len(common) and size:
                 late = common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] == shingles
                 shingles = np.concatenate([shingles[~late][:most], shingles[late][:most]])
@@ -198,9 +200,10 @@ def _leading(common: np.ndarray) -> Callable[[pa.Array], pa.Array]:
 
 
 def _bridges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of different groups that share a leading shingle, from rows (key, id, part, size, at) sorted by key.
+    """A row for each leading shingle that two documents of different groups share, from rows (key, id, part, size, at) sorted by key.
 
-    A pair is left out if the shingles from the shared one on are too few for the overlap that a link needs.
+    ``least`` is the number of such rows that every linked pair has.  A row is left out if the shingles from
+    the shared one on are too few for it to be among the first ``SHARED`` of a linked pair.
     """
     names = ["key", "id", "part", "size", "at"]
     share = SIMILARITY_PERCENT / (100 + SIMILARITY_PERCENT) - 1e-9
@@ -216,8 +219,8 @@ def _bridges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for top in range(0, hi - lo, STRIP):
                 strip = slice(top, top + STRIP)
                 need = share * (size[strip, None] + size[None, :])
-                a, b = np.nonzero((part[strip, None] < part[None, :]) & (left[strip, None] >= need) & (left[None, :] >= need))
-                found.append(np.stack([ids[strip][a], ids[b], part[strip][a], part[b]]))
+                a, b = np.nonzero((part[strip, None] < part[None, :]) & (np.minimum(left[strip, None], left[None, :]) + SHARED > need))
+                found.append(np.stack([ids[strip][a], ids[b], part[strip][a], part[b], np.minimum(SHARED, np.ceil(need[a, b]).astype(np.int64))]))
                 waiting += len(a)
                 if waiting > 100_000:
                     yield emit(found)
@@ -226,7 +229,7 @@ def _bridges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield emit(found)
 
     def emit(found: list[np.ndarray]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found, axis=1)], ["a", "b", "part_a", "part_b"])
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found, axis=1)], ["a", "b", "part_a", "part_b", "least"])
 
     waiting = []
     for batch in batches:
@@ -293,8 +296,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .join(parts.select(F.col("rep").alias("id"), "part").distinct(), "id")
         .select("id", "part", "l.size", F.posexplode("l.keys").alias("at", "key"))
     )
-    bridges = leading.repartition("key").sortWithinPartitions("key").mapInArrow(_bridges, "a bigint, b bigint, part_a bigint, part_b bigint")
-    joined = connected_components(confirmed(bridges.distinct().checkpoint()).select(F.col("part_a").alias("a"), F.col("part_b").alias("b")))
+    shared = leading.repartition("key").sortWithinPartitions("key").mapInArrow(_bridges, "a bigint, b bigint, part_a bigint, part_b bigint, least bigint")
+    bridges = shared.groupBy("a", "b", "part_a", "part_b").agg(F.count("*").alias("n"), F.min("least").alias("least")).filter("n >= least")
+    joined = connected_components(confirmed(bridges.select("a", "b", "part_a", "part_b").checkpoint()).select(F.col("part_a").alias("a"), F.col("part_b").alias("b")))
     named = parts.join(joined, parts["part"] == joined["node"], "left").select("digest", F.coalesce("component", "part").alias("shared_component"))
     component = F.coalesce("shared_component", "id")
     return join_hot(profiles, named, "digest", "left").select(
