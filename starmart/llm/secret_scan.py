@@ -2,9 +2,9 @@
 
 Patterns find assigned passwords and keys, access key ids and long hexadecimal
 strings.  A wider pattern proposes further key-like tokens.  Each distinct
-value is then looked up in the whole corpus: one that many owners or
-repositories share is a copied example, one that stays with its owner looks live.  Only
-proposals that look live are reported beside the pattern finds.
+value is then looked up in the whole corpus: one that many owners share, or
+several owners in many texts or repositories, is a copied example; one that stays with its owner looks live.  Only
+proposals that look live are reported beside the pattern finds; copied ones are found for redaction too.
 
 All steps are Spark SQL functions.  Positions follow from the lengths of the
 matches and of the text between them, in characters.
@@ -20,32 +20,41 @@ from pyspark.sql import functions as F
 from starmart.llm.joins import join_hot
 from starmart.session import checkpoint_root
 
-#: Values shared by more owners or more repositories than these count as copied examples.
+#: Values shared by more owners than this, or by more repositories and not all of one owner, count as copied examples.
 MOST_OWNERS = 2
 MOST_REPOSITORIES = 8
 
 
 @dataclass(frozen=True)
 class Kind:
-    """A kind of secret: its pattern, the group that holds the secret itself, and that group's shortest length."""
+    """A kind of secret: its pattern, the group that holds the secret itself, that group's shortest length, and the pattern of that group if it is another."""
 
     name: str
     pattern: str
     value_group: int = 0
     shortest: int = 1
+    value_pattern: str | None = None
 
 
 ASSIGN = Kind("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8)
 ACCESS = Kind("access", r"AKIA[A-Z0-9]{12,}")
 HEX = Kind("hex", r"[0-9a-f]{32,}+")
-#: Proposals: tokens with a known prefix, and private key blocks.
+#: Proposals: tokens with a known prefix.
 TOKEN = Kind(
     "token",
     r"\b(?:gh[pousr]_[A-Za-z0-9]{30,}|xox[abeprs]-[A-Za-z0-9-]{20,}|sk_live_[A-Za-z0-9]{16,}|AIza[A-Za-z0-9_-]{30,}"
-    r"|eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,})|-----BEGIN [A-Z ]{0,24}PRIVATE KEY-----",
+    r"|eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,})",
+)
+#: Proposals: private keys from their first line up to the last, whose value is the body; a key cut short ends with its last full line.
+PRIVATE_KEY = Kind(
+    "private_key",
+    r"-----BEGIN [A-Z ]{0,24}PRIVATE KEY(?: BLOCK)?-----(?:\\[nr]|\s)*+"
+    r"((?:[^-]++(?:-{1,4}+[^-]++)*+(?=-----END [A-Z ]{0,24}PRIVATE KEY))|(?:[A-Za-z0-9+/=]{16,}+(?:\\[nr]|\s){0,4}+)++)",
+    1,
+    value_pattern=r"(?s)KEY(?: BLOCK)?-----(?:\\[nr]|\s)*+(.+)",
 )
 BASE = (ASSIGN, ACCESS, HEX)
-KINDS = (*BASE, TOKEN)
+KINDS = (*BASE, TOKEN, PRIVATE_KEY)
 
 
 def _spans(text: Column, kind: Kind, place: int) -> Column:
@@ -57,7 +66,7 @@ def _spans(text: Column, kind: Kind, place: int) -> Column:
     def step(done: Column, pair: Column) -> Column:
         start = done["at"] + pair["gap"]
         end = start + F.length(pair["match"])
-        value = F.regexp_extract(pair["match"], kind.pattern, kind.value_group)
+        value = F.regexp_extract(pair["match"], kind.value_pattern or kind.pattern, kind.value_group)
         span = F.struct(start.alias("start"), F.lit(place).alias("place"), end.alias("end"), F.lit(kind.name).alias("kind"), value.alias("value"))
         return F.struct(end.alias("at"), F.concat(done["found"], F.array(span)).alias("found"))
 
@@ -76,16 +85,18 @@ def find_candidates(text: Column) -> Column:
 
 
 def copied_values(uses: DataFrame) -> DataFrame:
-    """(value) of ``uses`` (value, owner, repository) that too many owners or repositories share.
+    """(value) of ``uses`` (value, owner, repository) that too many owners share, or too many repositories of more than one owner.
 
     Repeats within an owner or repository are dropped before values are counted,
     so a value that is copied everywhere is summed in parts.
     """
 
-    def shared(by: str, most: int) -> DataFrame:
-        return uses.select("value", by).distinct().groupBy("value").agg(F.count(by).alias("n")).filter(F.col("n") > most).select("value")
+    def counted(by: str) -> DataFrame:
+        return uses.select("value", by).distinct().groupBy("value").agg(F.count(by).alias("n"))
 
-    return shared("owner", MOST_OWNERS).union(shared("repository", MOST_REPOSITORIES)).distinct()
+    owners, repositories = counted("owner"), counted("repository").filter(F.col("n") > MOST_REPOSITORIES)
+    spread = repositories.join(owners.filter("n = 1"), "value", "left_anti")
+    return owners.filter(F.col("n") > MOST_OWNERS).select("value").union(spread.select("value")).distinct()
 
 
 def _joined(spans: Column) -> Column:
@@ -93,27 +104,28 @@ def _joined(spans: Column) -> Column:
 
 
 def scan_secrets(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source", repository_col: str = "doc_id"
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source", repository_col: str | None = None
 ) -> DataFrame:
     """(id, n_assign, n_access, n_hex, n_copied, base_spans, spans, found) for every row of ``docs``.
 
-    ``found`` lists the reported spans with kind, position, length of the secret
-    itself, and whether its value is ``copied``.  ``base_spans`` and ``spans`` give the pattern
+    ``found`` lists all spans to redact with kind, position, length of the secret
+    itself, and whether its value is ``copied``.  Copied proposals stand only there.  ``base_spans`` and ``spans`` give the pattern
     finds and all reported spans as ``kind:start:end`` text.  Positions count
     characters; ends are excluded.  Null and empty texts have no spans.  A null
-    owner or repository does not count as one.  Repeated rows give repeated
+    owner or repository does not count as one.  Without ``repository_col`` each distinct text counts as a repository.  Repeated rows give repeated
     results; other columns are ignored.
 
     Documents are read once.  After that only ids, spans and hashes of values travel.
     """
     checkpoint_root(docs.sparkSession)
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    repository = F.xxhash64(text) if repository_col is None else F.col(repository_col)
     spans = F.transform(
         find_candidates(text),
         lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), F.length(s["value"]).alias("size"), F.xxhash64(s["value"]).alias("value")),
     )
     read = docs.select(
-        F.col(id_col).alias("id"), F.col(owner_col).cast("string").alias("owner"), F.col(repository_col).cast("string").alias("repository"), spans.alias("c")
+        F.col(id_col).alias("id"), F.col(owner_col).cast("string").alias("owner"), repository.cast("string").alias("repository"), spans.alias("c")
     ).checkpoint()
     uses = read.filter(F.size("c") > 0).select("id", "owner", "repository", F.explode(F.array_distinct("c.value")).alias("value"))
     copied = join_hot(uses, copied_values(uses), "value").groupBy("id").agg(F.collect_set("value").alias("copied"))
@@ -125,15 +137,15 @@ def scan_secrets(
         ),
     )
     base = [k.name for k in BASE]
-    found = F.filter("all", lambda s: s["kind"].isin(base) | ~s["copied"])
+    reported = F.filter("found", lambda s: s["kind"].isin(base) | ~s["copied"])
     count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return (
         read.join(copied, "id", "left")
-        .select("id", judged.alias("all"))
-        .select("id", found.alias("found"))
+        .select("id", judged.alias("found"))
+        .select("id", "found", reported.alias("reported"))
         .select(
-            F.col("id").alias(id_col), *[count(k) for k in base], F.size(F.filter("found", lambda s: s["copied"])).cast("long").alias("n_copied"),
-            _joined(F.filter("found", lambda s: s["kind"].isin(base))).alias("base_spans"), _joined("found").alias("spans"), "found",
+            F.col("id").alias(id_col), *[count(k) for k in base], F.size(F.filter("reported", lambda s: s["copied"])).cast("long").alias("n_copied"),
+            _joined(F.filter("found", lambda s: s["kind"].isin(base))).alias("base_spans"), _joined("reported").alias("spans"), "found",
         )
     )
 

@@ -128,6 +128,26 @@ def test_secret_positions_and_copied_values(spark):
     assert clean[10]["t"].endswith("token=[example]")
 
 
+def test_private_keys_and_copies_of_one_owner(spark):
+    """Keys and tokens are made up for the test."""
+    rng = random.Random(9)
+    body = lambda: "\n".join("".join(rng.choice("ABCDwxyz0189+/") for _ in range(64)) for _ in range(30))
+    key = lambda b: f"-----BEGIN RSA PRIVATE KEY-----\n{b}\n-----END RSA PRIVATE KEY-----"
+    live, shared, token, example = ["Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n" * (k == 3) + body() for k in range(12)], body(), "ghp_" + "k7Lm" * 9, "ghp_" + "e8Xa" * 9
+    rows = [(i, f"own {key(b)} end", "en", f"o{i}") for i, b in enumerate(live)]
+    rows += [(20 + i, f"same {key(shared)} end", "en", f"o{i}") for i in range(4)] + [(30, f"cut -----BEGIN PRIVATE KEY-----\n{live[0][:129]}", "en", "o1")]
+    rows += [(40 + i, f"token {token}", "en", "one") for i in range(10)] + [(60 + i, f"text {i} {token}", "en", "one") for i in range(10)]
+    rows += [(80 + i, f"example {example}", "en", f"o{i}") for i in range(3)]
+    found = secret_scan.scan_secrets(frame(spark, rows))
+    got = by_id(found)
+    clean = by_id(frame(spark, rows).join(found, "doc_id").select("doc_id", secret_scan.redact(F.col("text"), F.col("found")).alias("t")))
+    assert all("private_key:4:" in got[i]["spans"] and clean[i]["t"].endswith("KEY-----\n[secret]-----END RSA PRIVATE KEY----- end") for i in range(12))
+    assert all(got[20 + i]["spans"] == "" and "KEY-----\n[example]-----END" in clean[20 + i]["t"] for i in range(4))
+    assert clean[30]["t"] == "cut -----BEGIN PRIVATE KEY-----\n[secret]"
+    assert all(got[i]["spans"].startswith("token:") and clean[i]["t"].endswith(" [secret]") for i in (*range(40, 50), *range(60, 70)))
+    assert all(got[80 + i]["spans"] == "" and clean[80 + i]["t"] == "example [example]" for i in range(3))
+
+
 def test_benchmark_hits_equal_brute_force(spark, monkeypatch):
     rng = random.Random(2)
     items = [(str(i), " ".join(words(rng, n))) for i, n in enumerate((30, 12, 10, 4))] + [("4", None), ("5", "--"), (None, "zz yy xx")]
