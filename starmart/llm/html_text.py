@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 #: Lines in a window; as many empty lines end a stretch of text.
 WINDOW = 3
-#: On a page that does not mark its article, a stretch needs this share of the densest window's text.
-SURGE = 0.2
+#: On a page that does not mark its article, a stretch needs a window with this many characters, or the page's densest one.
+SURGE = 40
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -120,7 +120,7 @@ def main_text(page: str) -> str:
         lines = [(block, len(block), inside) if inside else ("", 0, inside) for block, _, inside in lines]
     sizes = [size for _, size, _ in lines] + [0] * WINDOW
     sums = [sum(sizes[at : at + WINDOW]) for at in range(len(lines))]
-    least = 0 if marked else SURGE * max(sums, default=0)
+    least = 0 if marked else min(SURGE, max(sums, default=0))
     kept, at = [], 0
     while at < len(lines):
         if not sizes[at]:

@@ -247,6 +247,8 @@ def test_main_text_of_pages(spark):
     assert html_text.main_text(page) == "A & B First bold text more <end>"
     plain = "<div class=menu><a href=x>Home</a></div><div><h1>Title</h1><p>" + "running text " * 20 + "</div><form>mail</form><p>(c)</p>"
     assert html_text.main_text(plain) == "Title " + " ".join(["running text"] * 20)
+    opening = "A short opening paragraph before the advert."
+    assert html_text.main_text(f"<p>{opening}</p><div class=ad>buy</div><p>{'long text ' * 200}</p>").startswith(f"{opening} long text")
     assert html_text.main_text("<article><p title=it's>I don't</p><p alt='a>b' hidden>know</p><p>yet</p></article>") == "I don't know yet"
     assert html_text.main_text("<p>text</p>" + "<a " * 200_000) == "text"
     pages = spark.createDataFrame([(1, page, "old"), (2, None, None), (3, "", ""), (4, "<p>" * 50_000 + "x", "")], "page_id long, html string, text string")
