@@ -31,9 +31,14 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, and one row of each id; rows without an id go."""
-    kept = near_duplicates.near_duplicate_groups(docs).filter("kept").select("doc_id").distinct()
-    return docs.select(*COLUMNS).join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document of each group of near-duplicates: that with the smallest id, or one without if none has any."""
+    keyed = docs.select(*COLUMNS, F.xxhash64("text").alias("_text"))
+    groups = near_duplicates.near_duplicate_groups(keyed, id_col="_text").select("_text", "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_text")).alias("first")
+    kept = keyed.select("doc_id", "_text").distinct().join(groups, "_text").groupBy("component_id").agg(first)
+    kept = kept.select(F.col("first.doc_id").alias("_id"), F.col("first._text").alias("_kept"))
+    same = (F.col("_text") == F.col("_kept")) & F.col("doc_id").eqNullSafe(F.col("_id"))
+    return keyed.join(kept, same, "left_semi").dropDuplicates(["_text"]).select(*COLUMNS)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
