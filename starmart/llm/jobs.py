@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import compression_quality, decontamination, html_text, language_id, near_duplicates, quality_outliers
-from starmart.llm import secret_scan, source_mixing, url_filter, warc
+from starmart.llm import merkle, secret_scan, source_mixing, url_filter, warc
 from starmart.session import checkpoint_root
 
 #: Hosts and paths that are blocked or allowed outright.
@@ -92,3 +92,20 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def document_rules(spark: SparkSession, root: str) -> DataFrame:
     """Text statistics of every document, and whether the quality rules keep it."""
     return quality_outliers.quality_rules(_table(spark, root, "documents"))
+
+
+def document_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """Merkle proof of every document, tried on a copy of the table in which some lengths are wrong.
+
+    The lengths of about a seventh of the documents are raised by one; their proofs must fail and all others hold.
+    """
+    docs = _table(spark, root, "documents")
+    tampered = F.coalesce(fold_of("doc_id", 7) == 0, F.lit(False))
+    leaf = merkle.row_digest("doc_id", "source", "lang", "n_chars", "text")
+    changed = merkle.row_digest("doc_id", "source", "lang", F.col("n_chars") + F.when(tampered, 1).otherwise(0), "text")
+    read = docs.select("doc_id", "lang", leaf.alias("leaf"), F.when(tampered, changed).alias("changed"))
+    proved = merkle.merkle_manifest(read, "leaf", tree_col="lang", order_col="doc_id")
+    proof = F.sha2(F.array_join(F.transform("witness", lambda s: F.concat(s["before"], s["after"])), ""), 256)
+    folded = merkle.folded(F.coalesce("changed", "leaf"), F.col("witness"))
+    found = proved.select("doc_id", "leaf", "subroot", "root", proof.alias("proof_sha256"), folded.alias("folded_root"))
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
