@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import compression_quality, decontamination, html_text, language_id, near_duplicates, quality_outliers
-from starmart.llm import merkle, secret_scan, source_mixing, url_filter, warc
+from starmart.llm import collocations, compression_quality, decontamination, html_text, language_id, near_duplicates, quality_outliers
+from starmart.llm import merkle, secret_scan, source_mixing, token_records, url_filter, warc
 from starmart.session import checkpoint_root
 
 #: Hosts and paths that are blocked or allowed outright.
@@ -19,6 +20,7 @@ URL_RULES = (
     url_filter.Rule("org", "/fr/", block=False),
 )
 LEAST_QUALITY = 0.3
+BEST_PHRASES = 2000
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -109,3 +111,18 @@ def document_proofs(spark: SparkSession, root: str) -> DataFrame:
     folded = merkle.folded(F.coalesce("changed", "leaf"), F.col("witness"))
     found = proved.select("doc_id", "leaf", "subroot", "root", proof.alias("proof_sha256"), folded.alias("folded_root"))
     return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Write the token ids of every document to record files in the shared checkpoint folder, and list them as read back."""
+    path = f"{checkpoint_root(spark)}/tokens-{uuid.uuid4().hex}"
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_records.write_token_records(_table(spark, root, "documents"), path, tokenizer, end_id=0)
+    read = token_records.read_token_records(token_records.in_file_order(token_records.read_index(spark, path)), path)
+    count = F.shiftright(F.octet_length("ids"), 2).cast("long")
+    return read.select(F.col("id").alias("doc_id"), "start", count.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words occur together far more often than their parts suggest."""
+    return collocations.collocations(collocations.frequent_phrases(_table(spark, root, "documents")), BEST_PHRASES)
