@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -50,11 +51,12 @@ def _cut(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(begins), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(held)).cast(pa.string())
 
 
-def _count_phrases(batches: Iterator[pa.RecordBatch], reached: np.ndarray, scan: int, shards: int, most_words: int) -> Iterator[pa.RecordBatch]:
+def _count_phrases(batches: Iterator[pa.RecordBatch], packed: bytes, scan: int, shards: int, most_words: int) -> Iterator[pa.RecordBatch]:
     """How often each phrase that is to be counted in this scan occurs, and how many words there are (as the empty phrase).
 
-    ``reached`` holds, for the place of each phrase, the first scan after it reached the threshold, or 0.
+    ``packed`` holds, for the place of each phrase, the first scan after it reached the threshold, or 0.
     """
+    reached = np.frombuffer(zlib.decompress(packed), np.uint8)
     shift = np.uint64(64 - (len(reached) - 1).bit_length())
     for batch in batches:
         names = batch["lang"].to_pylist()
@@ -116,7 +118,7 @@ def frequent_phrases(
     state = spark.createDataFrame([], COUNTS)
     scan = last_start = 0
     while scan < last_start + shards:
-        sent = spark.sparkContext.broadcast(reached)
+        sent = spark.sparkContext.broadcast(zlib.compress(reached, 1))
         shard = read.filter(F.col("shard") == scan % shards).select("lang", "text")
         new = shard.mapInArrow(lambda batches, sent=sent, scan=scan: _count_phrases(batches, sent.value, scan, shards, most_words), COUNTS)
         both = state.withColumn("new", F.lit(0).cast("long")).unionByName(new.withColumn("new", F.col("count")))
@@ -130,7 +132,7 @@ def frequent_phrases(
         if len(places):
             reached[places] = last_start = scan
         state = state.drop("new")
-        sent.unpersist()
+        sent.destroy()
     return state.select("lang", "words", "phrase", "count")
 
 
