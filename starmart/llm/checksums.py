@@ -1,6 +1,6 @@
 """CRC-32C of many short arrays at once.
 
-The checksum of a message is a sum (exclusive or) over its words, each shifted by the
+The checksum of a message is a sum (exclusive or) over its 16-bit words, each shifted by the
 words behind it.  So halves are joined pairwise: shift the left one by the
 length of the right one and add.  Words in front that are zero change nothing, which lets
 arrays of different lengths share a matrix.
@@ -18,7 +18,7 @@ MASK = 0xA282EAD8
 def _shift_tables(count: int) -> np.ndarray:
     """``[k, j, b]``: what byte ``b`` at place ``j`` of a checksum becomes after two to the power ``k`` further words of zeros."""
     values = np.arange(256, dtype=np.uint32) << np.uint32(8) * np.arange(4, dtype=np.uint32)[:, None]
-    for _ in range(32):
+    for _ in range(16):
         values = values >> np.uint32(1) ^ np.where(values & np.uint32(1), np.uint32(POLYNOMIAL), np.uint32(0))
     tables = [values]
     while len(tables) < count:
@@ -30,11 +30,11 @@ def _shift(table: np.ndarray, sums: np.ndarray) -> np.ndarray:
     return table[0][sums & 255] ^ table[1][sums >> 8 & 255] ^ table[2][sums >> 16 & 255] ^ table[3][sums >> 24]
 
 
-_TABLES = _shift_tables(33)
+_TABLES = _shift_tables(40)
 
 
 def masked_crc32c(arrays: list[np.ndarray]) -> np.ndarray:
-    """Masked CRC-32C of each array of at least one little-endian unsigned 32-bit integer."""
+    """Masked CRC-32C of each array of at least one little-endian unsigned 16-bit integer."""
     sizes = np.array([len(a) for a in arrays], np.int64)
     widths = np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64)
     found = np.zeros(len(arrays), np.uint32)

@@ -3,7 +3,8 @@
 A record is the length of its data in bytes (8 bytes), the masked CRC-32C of
 that length (4), the data, and the masked CRC-32C of the data (4), all little-endian, so
 readers of length-delimited record files can use them.  The data are a
-document's ids as unsigned 32-bit integers.  Documents lie in ascending order of their ids.
+document's ids as unsigned integers of 2 bytes, or of 4 if the vocabulary has
+more than 65,536 tokens.  Documents lie in ascending order of their ids.
 
 Tasks write the files themselves, under names that no other attempt of the task
 uses.  The index, a Parquet table beside them, is written last and only names
@@ -14,10 +15,12 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,31 +34,55 @@ FILE_BYTES = 256 << 20
 READ_BYTES = 4 << 20
 #: Bytes around the data of a record: length and checksum before, checksum behind.
 HEAD, TAIL = 12, 4
-#: Distinct words whose ids a task keeps at hand.
-KNOWN_WORDS = 400_000
+#: Words, and pieces of words, whose ids a task keeps at hand.
+KNOWN = 400_000
 
-INDEX = "file string, offset bigint, bytes bigint, before bigint"
+INDEX = "file string, offset bigint, bytes bigint, id_bytes int, before bigint"
 
-#: A byte-level tokenizer always starts anew at a single blank between two words.
-_WORDS = re.compile(r"(?<=\S)(?= \S)").split
+#: How byte-level tokenizers of this kind cut a text into pieces, which are encoded one by one.
+PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_PIECES, _GAP = regex.compile(PIECES), regex.compile(r"\s\s")
 
+#: Their vocabularies write each byte as a character: visible ones as themselves, the others from number 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_ALPHABET = {byte: 256 + k for k, byte in enumerate(b for b in range(256) if b not in _VISIBLE)}
 
-class _Encoder(dict):
-    """Little-endian ids of each word of a text, worked out when first met."""
 
-    def __init__(self, path: str) -> None:
-        self.tokenizer = Tokenizer.from_file(path)
+class _Known(dict):
+    """Remembers results of ``find`` for the first keys it meets, which include the frequent ones."""
+
+    def __init__(self, find: Callable[[str], bytes]) -> None:
+        self.find = find
 
-    def __missing__(self, word: str) -> bytes:
-        pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(word)
-        ids = [token.id for piece, _ in pieces for token in self.tokenizer.model.tokenize(piece)]
-        self[word] = found = np.array(ids, "<u4").tobytes()
+    def __missing__(self, key: str) -> bytes:
+        found = self.find(key)
+        if len(self) < KNOWN:
+            self[key] = found
         return found
 
+
+class _Encoder:
+    """Encodes texts to little-endian ids, each distinct word once."""
+
+    def __init__(self, path: str) -> None:
+        tokenizer = Tokenizer.from_file(path)
+        self.model = tokenizer.model
+        self.kind = "H" if tokenizer.get_vocab_size() <= 1 << 16 else "I"
+        self.pieces = _Known(self._piece)
+        self.words = _Known(lambda word: self._text(" " + word))
+
+    def _piece(self, piece: str) -> bytes:
+        letters = piece.encode("utf-8", "replace").decode("latin-1").translate(_ALPHABET)
+        return array(self.kind, [token.id for token in self.model.tokenize(letters)]).tobytes()
+
+    def _text(self, text: str) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, _PIECES.findall(text)))
+
     def ids(self, text: str) -> bytes:
-        if len(self) > KNOWN_WORDS:
-            self.clear()
-        return b"".join(map(self.__getitem__, _WORDS(text)))
+        if _GAP.search(text):
+            return self._text(text)
+        first, *words = text.split(" ")  # a piece always begins at a single blank
+        return self._text(first) + b"".join(map(self.words.__getitem__, words))
 
 
 def _place(path: str) -> tuple[fs.FileSystem, str]:
@@ -66,7 +93,7 @@ def _write_records(batches: Iterator[pa.RecordBatch], path: str, tokenizer: str,
     encoder, (store, folder) = _Encoder(tokenizer), _place(path)
     store.create_dir(folder, recursive=True)
     part, number, file, at, before = TaskContext.get().partitionId(), 0, None, 0, 0
-    end = np.array([end_id], "<u4").tobytes()
+    end, width = array(encoder.kind, [end_id]).tobytes(), array(encoder.kind).itemsize
     for batch in batches:
         for lo, hi in textscan.slices(batch["text"]):
             data = [encoder.ids(text or "") + end for text in batch["text"][lo:hi].to_pylist()]
@@ -77,12 +104,12 @@ def _write_records(batches: Iterator[pa.RecordBatch], path: str, tokenizer: str,
                 name = f"{part:06d}-{number:06d}-{uuid.uuid4().hex}.records"
                 file = store.open_output_stream(f"{folder}/{name}")
             sizes = np.array([len(d) for d in data], "<u8")
-            heads = masked_crc32c(list(sizes.view("<u4").reshape(-1, 2))).astype("<u4")
-            tails = masked_crc32c([np.frombuffer(d, "<u4") for d in data]).astype("<u4")
+            heads = masked_crc32c(list(sizes.view("<u2").reshape(-1, 4))).astype("<u4")
+            tails = masked_crc32c([np.frombuffer(d, "<u2") for d in data]).astype("<u4")
             file.write(b"".join(x for row in zip(sizes, heads, data, tails, strict=True) for x in row))
             sizes = sizes.astype(np.int64)
-            offsets, counts = at + np.cumsum(sizes + HEAD + TAIL), before + np.cumsum(sizes // 4)
-            columns = [[name] * (hi - lo), offsets - sizes - HEAD - TAIL, sizes, counts - sizes // 4]
+            offsets, counts = at + np.cumsum(sizes + HEAD + TAIL), before + np.cumsum(sizes // width)
+            columns = [[name] * (hi - lo), offsets - sizes - HEAD - TAIL, sizes, np.full(hi - lo, width, np.int32), counts - sizes // width]
             names = [c.split()[0] for c in INDEX.split(", ")]
             yield pa.RecordBatch.from_arrays([batch["id"][lo:hi], *map(pa.array, columns)], ["id", *names])
             at, before = int(offsets[-1]), int(counts[-1])
@@ -106,12 +133,12 @@ def write_token_records(docs: DataFrame, path: str, tokenizer: str, end_id: int,
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
-    """(id, file, offset, bytes, start) of every record under ``path``; ``start`` counts the token ids of all records before it."""
+    """(id, file, offset, bytes, id_bytes, start) of every record under ``path``; ``start`` counts the token ids of all records before it."""
     index = spark.read.parquet(f"{path}/index")
-    files = index.groupBy("file").agg(F.sum("bytes").alias("all"))  # one row for each file; names sort by part and number
+    files = index.groupBy("file").agg(F.sum(F.expr("bytes div id_bytes")).alias("all"))  # one row for each file; names sort by part and number
     earlier = F.sum("all").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1))
-    files = files.select("file", F.coalesce(F.shiftright(earlier, 2), F.lit(0)).alias("base"))
-    return index.join(files, "file").select("id", "file", "offset", "bytes", (F.col("base") + F.col("before")).alias("start"))
+    files = files.select("file", F.coalesce(earlier, F.lit(0)).alias("base"))
+    return index.join(files, "file").select("id", "file", "offset", "bytes", "id_bytes", (F.col("base") + F.col("before")).alias("start"))
 
 
 def _read_records(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
@@ -130,16 +157,18 @@ def _read_records(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.R
                 file = store.open_input_file(f"{folder}/{name}")
             held = file.read_at(int(ends[last - 1] - offsets[first]), int(offsets[first]))
             begins = (offsets[first:last] - offsets[first]).tolist()
-            heads = [np.frombuffer(held, "<u4", HEAD // 4, at) for at in begins]
-            data = [np.frombuffer(held, "<u4", size // 4, at + HEAD) for at, size in zip(begins, sizes[first:last].tolist(), strict=True)]
-            tails = [int.from_bytes(held[at - TAIL : at], "little") for at in (ends[first:last] - offsets[first]).tolist()]
-            sound = masked_crc32c([h[:2] for h in heads]) == [h[2] for h in heads]
-            sound &= [int(h[0]) + (int(h[1]) << 32) == 4 * len(d) for h, d in zip(heads, data, strict=True)]
+            heads = [np.frombuffer(held, "<u2", HEAD // 2, at) for at in begins]
+            data = [np.frombuffer(held, "<u2", size // 2, at + HEAD) for at, size in zip(begins, sizes[first:last].tolist(), strict=True)]
+            tails = [np.frombuffer(held, "<u4", 1, at - TAIL)[0] for at in (ends[first:last] - offsets[first]).tolist()]
+            sound = masked_crc32c([h[:4] for h in heads]) == [h[4:].view("<u4")[0] for h in heads]
+            sound &= [h[:4].view("<u8")[0] == size for h, size in zip(heads, sizes[first:last], strict=True)]
             sound &= masked_crc32c(data) == tails
             if not sound.all():
                 raise ValueError(f"damaged record in {path}/{name} at byte {offsets[first + int(np.argmin(sound))]}")
+            widths = batch["id_bytes"][first:last].to_pylist()
             yield pa.RecordBatch.from_arrays(
-                [batch["id"][first:last], batch["start"][first:last], pa.array([d.tobytes() for d in data], pa.binary())], ["id", "start", "ids"]
+                [batch["id"][first:last], batch["start"][first:last], pa.array([d.view(f"<u{w}").astype("<u4").tobytes() for d, w in zip(data, widths, strict=True)], pa.binary())],
+                ["id", "start", "ids"],
             )
             first = last
 
@@ -150,7 +179,7 @@ def read_token_records(index: DataFrame, path: str) -> DataFrame:
     Pass all of :func:`read_index`, a sample of it, or its rows in random order.  A record whose length or checksum is
     wrong fails the job.
     """
-    return index.select("id", "file", "offset", "bytes", "start").mapInArrow(lambda batches: _read_records(batches, path), "id bigint, start bigint, ids binary")
+    return index.select("id", "file", "offset", "bytes", "id_bytes", "start").mapInArrow(lambda batches: _read_records(batches, path), "id bigint, start bigint, ids binary")
 
 
 def in_file_order(index: DataFrame, task_bytes: int = 64 << 20) -> DataFrame:

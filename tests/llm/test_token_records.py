@@ -1,6 +1,7 @@
 """Token record files: checksums against published values, and exact round trips."""
 
 import os
+import random
 import struct
 
 import numpy as np
@@ -20,10 +21,10 @@ TEXTS = [
 
 def test_checksums_have_their_published_values():
     for data, crc in ((bytes(32), 0x8A9136AA), (b"\xff" * 32, 0x62A8AB43), (bytes(range(32)), 0x46DD794E)):
-        (masked,) = masked_crc32c([np.frombuffer(data, "<u4")]).tolist()
+        (masked,) = masked_crc32c([np.frombuffer(data, "<u2")]).tolist()
         rotated = (masked - MASK) % (1 << 32)
         assert (rotated >> 17 | rotated << 15) % (1 << 32) == crc
-    many = [np.arange(n, dtype=np.uint32) for n in (1, 2, 3, 7, 8, 9, 100)]
+    many = [np.arange(n, dtype=np.uint16) for n in (1, 2, 3, 7, 8, 9, 100)]
     assert masked_crc32c(many).tolist() == [int(masked_crc32c([a])[0]) for a in many]
 
 
@@ -61,7 +62,7 @@ def test_files_hold_plain_frames(spark, written):
         data, at = open(f"{path}/{name}", "rb").read(), 0
         while at < len(data):
             (size,) = struct.unpack_from("<Q", data, at)
-            found.append(list(struct.unpack_from(f"<{size // 4}I", data, at + 12)))
+            found.append(list(struct.unpack_from(f"<{size // 2}H", data, at + 12)))
             at += size + 16
     assert found == [ids for _, _, ids in expected(rows)]
 
@@ -79,3 +80,11 @@ def test_damaged_records_fail_and_no_documents_give_none(spark, scratch):
     token_records.write_token_records(docs.limit(0), f"{path}-none", TOKENIZER, end_id=0)
     index = token_records.read_index(spark, f"{path}-none")
     assert token_records.read_token_records(token_records.in_file_order(index), f"{path}-none").count() == 0
+
+
+def test_words_are_encoded_as_in_whole_texts():
+    rng, encoder, tokenizer = random.Random(3), token_records._Encoder(TOKENIZER), Tokenizer.from_file(TOKENIZER)
+    parts = ["the", "don't", "I'LL", "x's", "é", "ß1", "²½", "٣", "日本", "ä", "...", "'", "\x00", "\x1f", "🎵", " ", "  ", "\n", "\t", "\u00a0", "\u3000", "\x85", "\u200b"]
+    for _ in range(3000):
+        text = "".join(rng.choice(parts) for _ in range(rng.randint(1, 9)))
+        assert np.frombuffer(encoder.ids(text), "<u2").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
