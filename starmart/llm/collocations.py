@@ -4,11 +4,13 @@ Texts are dealt into a few shards, which are scanned in a circle.  Words are
 counted from the first scan on.  A longer phrase is counted as soon as both phrases that it
 consists of, without its last and without its first word, have reached
 the threshold, and until all shards have been scanned once since then.  So phrases of all lengths are
-counted in the same scans, and every count is that of the whole table.
+counted in the same scans.
 
-Which phrases have reached the threshold, and when, is kept in a table of fixed
-size with a place for each hash.  If two phrases share a place, some
-phrase is counted that need not be, which changes no result.
+These counts are kept in a table of fixed size, with a place for each hash.  Phrases that share
+a place share its count, which is therefore never too low: every frequent
+phrase is found.  A last pass counts just the phrases whose place, or for the longest whose parts' places,
+reached the threshold, each by its own words, so the results are exact whatever the size of the table.
+If the words of a corpus are very many times the places, the last pass counts more phrases than it need.
 """
 
 from __future__ import annotations
@@ -20,7 +22,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm import textscan
@@ -30,75 +33,120 @@ from starmart.session import checkpoint_root
 MOST_WORDS = 5
 THRESHOLD = 100
 SHARDS = 4
-#: Places in the table of phrases that have reached the threshold, as a power of two.
-PLACES = 24
+#: Places in the table of counts, and in each part of it that is added up alone, as powers of two.
+PLACES, PART = 24, 18
 SLICE_BYTES = 8 << 20
 
-COUNTS = "lang string, words int, phrase string, place int, first int, count bigint"
-
-_UPPER, _LOWER = (bytes(range(a, a + 26)).decode() for a in (65, 97))
-
-
-def _plain(text: Column) -> Column:
-    """Lower-case text with a single blank between words and line feeds between pieces."""
-    return F.regexp_replace(F.translate(text, _UPPER + "\t.,;:!?\x0b\x0c\r", _LOWER + " " + "\n" * 9), "  +", " ")
-
-
-def _cut(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """The strings ``data[begins[i]:ends[i]]``."""
-    offsets = np.concatenate([[0], np.cumsum(ends - begins)])
-    held = data[np.repeat(begins - offsets[:-1], ends - begins) + np.arange(offsets[-1])]
-    return pa.LargeStringArray.from_buffers(len(begins), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(held)).cast(pa.string())
-
-
-def _count_phrases(batches: Iterator[pa.RecordBatch], packed: bytes, scan: int, shards: int, most_words: int) -> Iterator[pa.RecordBatch]:
-    """How often each phrase that is to be counted in this scan occurs, and how many words there are (as the empty phrase).
-
-    ``packed`` holds, for the place of each phrase, the first scan after it reached the threshold, or 0.
-    """
-    reached = np.frombuffer(zlib.decompress(packed), np.uint8)
-    shift = np.uint64(64 - (len(reached) - 1).bit_length())
+COUNTS = "lang string, words int, phrase string, count bigint"
+
+#: Lower-case text with blanks between words and line feeds between pieces.
+_PLAIN = bytes(10 if b in b"\n\v\f\r.,;:!?" else 32 if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256))
+
+
+class _Slice:
+    """Words of some texts, and the phrases among them whose parts have reached the threshold."""
+
+    def __init__(self, texts: pa.Array, salts: np.ndarray) -> None:
+        data, offsets = textscan.utf8(texts)
+        self.data = np.frombuffer(data.tobytes().translate(_PLAIN), np.uint8)
+        plain = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(self.data))
+        self.words = textscan.scan_words(plain, fold_case=False)
+        self.text_of = np.repeat(np.arange(len(texts)), np.diff(self.words.first))
+        self.salts = salts[self.text_of]
+        self.piece = np.concatenate([[0], np.cumsum(self.data == 10)])[self.words.starts] + self.text_of
+
+    def phrases(self, reached: np.ndarray, most_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each size: the phrases' first words, their places, and the scan from which they are counted.
+
+        Places are even for phrases that longer ones wait for, and odd for those of the last two sizes.
+        """
+        shift = np.uint64(65 - len(reached).bit_length())
+        hashes, factors = self.words.hashes, textscan.numbers(most_words, 2)
+        with np.errstate(over="ignore"):
+            at, total, since = np.arange(len(hashes)), hashes * factors[0], np.zeros(len(hashes), np.uint8)
+            for size in range(1, most_words + 1):
+                places = (textscan.mix(total ^ self.salts[at]) >> shift).astype(np.uint32) & ~np.uint32(1) | np.uint32(size >= most_words - 1)
+                yield size, at, places, since
+                begun = reached[places]
+                both = (begun[:-1] > 0) & (begun[1:] > 0) & (at[1:] == at[:-1] + 1)
+                both[both] = self.piece[at[:-1][both]] == self.piece[at[:-1][both] + size]
+                since = np.maximum(begun, since)  # others may have filled a phrase's place before it was counted itself
+                since = np.maximum(since[:-1], since[1:])[both]
+                at, total = at[:-1][both], total[:-1][both]
+                if size == most_words or not len(at):
+                    return
+                total = total + hashes[at + size] * factors[size]
+
+    def text(self, first: np.ndarray, last: np.ndarray) -> pa.Array:
+        """The phrases from the first to the last word, with single blanks."""
+        begins, ends = self.words.starts[first], self.words.ends[last]
+        offsets = np.concatenate([[0], np.cumsum(ends - begins)])
+        held = self.data[np.repeat(begins - offsets[:-1], ends - begins) + np.arange(offsets[-1])]
+        found = pa.LargeStringArray.from_buffers(len(begins), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(held))
+        return pc.replace_substring_regex(found, "  +", " ").cast(pa.string())
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Slice, pa.Array]]:
+    """Slices of bounded size with the languages of their texts, which are told apart by a number of their own."""
     for batch in batches:
         names = batch["lang"].to_pylist()
         known = {name: int.from_bytes(hashlib.blake2b(name.encode(), digest_size=8).digest(), "little") for name in set(names)}
         salts = np.array([known[name] for name in names], np.uint64)
         for lo, hi in textscan.slices(batch["text"], SLICE_BYTES):
-            texts = batch["text"].slice(lo, hi - lo)
-            data, _ = textscan.utf8(texts)
-            words = textscan.scan_words(texts, fold_case=False)
-            if not len(words.starts):
-                continue
-            text_of = np.repeat(np.arange(lo, hi), np.diff(words.first))
-            breaks = np.concatenate([[0], np.cumsum(data == 10)])[words.starts] + text_of  # alike within a piece
-            found, shorter = [], None
-            for size in range(1, min(most_words, len(words.starts)) + 1):
-                last = np.arange(size - 1, len(words.starts))
-                with np.errstate(over="ignore"):
-                    keys = textscan.mix(textscan.run_hashes(words.hashes, size) ^ salts[text_of[: len(last)]])
-                if size == 1:
-                    at, since = np.arange(len(keys) if scan < shards else 0), np.zeros(len(keys), np.int32)
-                else:
-                    one, other = reached[shorter >> shift][:-1], reached[shorter >> shift][1:]
-                    since = np.maximum(one, other).astype(np.int32)
-                    at = np.flatnonzero((one > 0) & (other > 0) & (since <= scan) & (scan < since + shards) & (breaks[: len(last)] == breaks[last]))
-                shorter = keys
-                if len(at):
-                    same, where, count = np.unique(keys[at], return_index=True, return_counts=True)
-                    where = at[where]
-                    found.append((where, last[where], np.full(len(where), size), (same >> shift).astype(np.int32), since[where], count))
-            if scan < shards:
-                _, where, count = np.unique(salts[text_of], return_index=True, return_counts=True)
-                nothing = np.zeros(len(where), np.int64)
-                found.append((where, where, nothing, nothing, nothing, count))
-            if found:
-                where, last, size, place, since, count = (np.concatenate(c) for c in zip(*found, strict=True))
-                phrase = _cut(data, words.starts[where], np.where(size > 0, words.ends[last], words.starts[where]))
-                columns = [batch["lang"].take(pa.array(text_of[where])), size.astype(np.int32), phrase, place.astype(np.int32), since.astype(np.int32), count]
-                yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], [c.split()[0] for c in COUNTS.split(", ")])
+            yield _Slice(batch["text"].slice(lo, hi - lo), salts[lo:hi]), batch["lang"].slice(lo, hi - lo)
+
+
+def _count_places(batches: Iterator[pa.RecordBatch], packed: bytes, scan: int, shards: int, most_words: int) -> Iterator[pa.RecordBatch]:
+    """How often each place was met by phrases that are to be counted in this scan, in parts of the table."""
+    reached = np.frombuffer(zlib.decompress(packed), np.uint8)
+    for held, _ in _slices(batches):
+        phrases = held.phrases(reached, most_words)
+        met = [p[(since <= scan) & (scan < since.astype(int) + shards)] for size, _, p, since in phrases if size < most_words]
+        places, counts = np.unique(np.concatenate(met or [np.zeros(0, np.uint32)]), return_counts=True)
+        cuts = np.searchsorted(places, np.arange(0, len(reached) + (1 << PART), 1 << PART))
+        parts = [k for k in range(len(cuts) - 1) if cuts[k] < cuts[k + 1]]
+        columns = [[c[cuts[k] : cuts[k + 1]].astype("<u4").tobytes() for k in parts] for c in (places & ((1 << PART) - 1), counts)]
+        yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), *(pa.array(c, pa.binary()) for c in columns)], ["part", "places", "counts"])
+
+
+def _add_parts(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.RecordBatch]:
+    """The sums of each part of the table, no higher than the threshold."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for part, places, counts in zip(*(batch[c].to_pylist() for c in ("part", "places", "counts")), strict=True):
+            table = sums.setdefault(part, np.zeros(1 << PART, np.uint32))
+            places = np.frombuffer(places, "<u4")
+            table[places] = np.minimum(table[places].astype(np.int64) + np.frombuffer(counts, "<u4"), threshold)
+    packed = [zlib.compress(table.astype(np.min_scalar_type(threshold)), 1) for table in sums.values()]
+    yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(packed, pa.binary())], ["part", "sums"])
+
+
+def _count_phrases(batches: Iterator[pa.RecordBatch], packed: bytes, most_words: int) -> Iterator[pa.RecordBatch]:
+    """How often each phrase occurs that may be frequent, and how many words there are (as the empty phrase)."""
+    reached = np.frombuffer(zlib.decompress(packed), np.uint8)
+    for held, langs in _slices(batches):
+        words = np.bincount(held.text_of, minlength=len(langs))
+        yield _counts(langs, 0, pa.array([""] * len(langs)), words)
+        for size, at, places, _ in held.phrases(reached, most_words):
+            if size < most_words:
+                at = at[reached[places] > 0]
+            # Two independent hashes tell phrases apart; their text is taken from one occurrence.
+            runs = np.stack([sum(held.words.hashes[at + k] * f for k, f in enumerate(textscan.numbers(size, seed))) for seed in (2, 4)])
+            runs[0] ^= held.salts[at]
+            order = np.lexsort(runs)
+            begins = np.flatnonzero(np.concatenate([np.ones(min(len(at), 1), bool), (runs[:, order[1:]] != runs[:, order[:-1]]).any(axis=0)]))
+            first = at[order[begins]]
+            yield _counts(langs.take(pa.array(held.text_of[first])), size, held.text(first, first + size - 1), np.diff(np.append(begins, len(at))))
+
+
+def _counts(langs: pa.Array, size: int, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+    columns = [langs, pa.array(np.full(len(langs), size, np.int32)), phrases, pa.array(counts.astype(np.int64))]
+    return pa.RecordBatch.from_arrays(columns, ["lang", "words", "phrase", "count"])
 
 
 def frequent_phrases(
-    texts: DataFrame, lang_col: str = "lang", text_col: str = "text", threshold: int = THRESHOLD, most_words: int = MOST_WORDS, shards: int = SHARDS
+    texts: DataFrame, lang_col: str = "lang", text_col: str = "text", threshold: int = THRESHOLD, most_words: int = MOST_WORDS,
+    shards: int = SHARDS, table: int = PLACES,
 ) -> DataFrame:
     """(lang, words, phrase, count) of every phrase of up to ``most_words`` words that occurs ``threshold`` times or more in its language.
 
@@ -106,34 +154,34 @@ def frequent_phrases(
     blanks and tabs, and A-Z count as a-z.  All occurrences within pieces count,
     overlapping ones too.  The empty phrase has 0 words, and its count is the number
     of all words.  A null language is ``und``; null, empty and blank texts hold nothing.
+    ``shards`` and ``table``, the places of the table of counts as a power of two, change no result.
     """
     spark = texts.sparkSession
     folder = f"{checkpoint_root(spark)}/phrases-{uuid.uuid4().hex}"
     lang = F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang")
-    dealt = texts.select(lang, _plain(F.col(text_col).cast("string")).alias("text"), F.pmod(F.monotonically_increasing_id(), F.lit(shards)).alias("shard"))
+    dealt = texts.select(lang, F.col(text_col).cast("string").alias("text"), F.pmod(F.monotonically_increasing_id(), F.lit(shards)).alias("shard"))
     dealt.filter("text is not null").write.partitionBy("shard").parquet(folder)
     read = spark.read.schema("lang string, text string, shard int").parquet(folder)
 
-    reached = np.zeros(1 << PLACES, np.uint8)
-    state = spark.createDataFrame([], COUNTS)
+    counts, reached = np.zeros(1 << table, np.uint32), np.zeros(1 << table, np.uint8)
     scan = last_start = 0
     while scan < last_start + shards:
-        sent = spark.sparkContext.broadcast(zlib.compress(reached, 1))
+        packed = zlib.compress(reached, 1)
         shard = read.filter(F.col("shard") == scan % shards).select("lang", "text")
-        new = shard.mapInArrow(lambda batches, sent=sent, scan=scan: _count_phrases(batches, sent.value, scan, shards, most_words), COUNTS)
-        both = state.withColumn("new", F.lit(0).cast("long")).unionByName(new.withColumn("new", F.col("count")))
-        sums = [F.max("place").alias("place"), F.min("first").alias("first"), F.sum("count").alias("count"), F.sum("new").alias("new")]
-        counted = both.groupBy("lang", "words", "phrase").agg(*sums)
-        state = counted.filter((F.col("words") == 0) | (F.col("count") >= threshold) | (F.col("first") + shards > scan + 1)).checkpoint()
-        ready = state.filter((F.col("words").between(1, most_words - 1)) & (F.col("count") >= threshold) & (F.col("count") - F.col("new") < threshold))
-        places = ready.select("place").distinct().toArrow()["place"].to_numpy()  # no more than the table has
-        places = places[reached[places] == 0]
+        met = shard.mapInArrow(lambda batches: _count_places(batches, packed, scan, shards, most_words), "part int, places binary, counts binary")
+        added = met.repartition("part").mapInArrow(lambda batches: _add_parts(batches, threshold), "part int, sums binary")
+        for row in added.collect():
+            part = slice(row["part"] << PART, (row["part"] + 1) << PART)
+            counts[part] += np.frombuffer(zlib.decompress(row["sums"]), np.min_scalar_type(threshold))[: len(counts)]
         scan += 1
-        if len(places):
-            reached[places] = last_start = scan
-        state = state.drop("new")
-        sent.destroy()
-    return state.select("lang", "words", "phrase", "count")
+        new = (counts >= threshold) & (reached == 0)
+        reached[new] = scan
+        if new[::2].any():
+            last_start = scan
+    packed = zlib.compress(reached, 1)
+    found = read.select("lang", "text").mapInArrow(lambda batches: _count_phrases(batches, packed, most_words), COUNTS)
+    sums = found.groupBy("lang", "words", "phrase").agg(F.sum("count").alias("count"))
+    return sums.filter((F.col("words") == 0) | (F.col("count") >= threshold)).checkpoint()
 
 
 def collocations(phrases: DataFrame, most: int, absorbed_percent: int = 100) -> DataFrame:

@@ -49,11 +49,11 @@ def texts():
     return rows + [(900, None, None), (901, "de", ""), (902, "de", " .\n"), (903, "en", "long way " * 9000), (904, "en", "z" * 70_000), (904, "en", "New York")]
 
 
-@pytest.mark.parametrize(("threshold", "shards", "absorbed"), [(6, 4, 100), (3, 3, 60), (9, 1, 100)])
-def test_collocations_equal_plain_counts(spark, threshold, shards, absorbed):
+@pytest.mark.parametrize(("threshold", "shards", "absorbed", "table"), [(6, 4, 100, 24), (3, 3, 60, 12), (9, 1, 100, 9), (6, 4, 100, 7)])
+def test_collocations_equal_plain_counts(spark, threshold, shards, absorbed, table):
     rows = texts()
     docs = spark.createDataFrame([(*r, "x", "y") for r in rows], SHAPE).repartition(5)
-    found = collocations(frequent_phrases(docs, threshold=threshold, shards=shards), 40, absorbed)
+    found = collocations(frequent_phrases(docs, threshold=threshold, shards=shards, table=table), 40, absorbed)
     assert sorted(map(tuple, found.collect())) == plain(rows, threshold, absorbed, 40)
 
 
