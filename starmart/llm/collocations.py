@@ -9,7 +9,8 @@ counted in the same scans.
 These counts are kept in a table of fixed size, with a place for each hash.  Phrases that share
 a place share its count, which is therefore never too low: every frequent
 phrase is found.  A last pass counts just the phrases whose place, or for the longest whose parts' places,
-reached the threshold, each by its own words, so the results are exact whatever the size of the table.
+reached the threshold, each by its own words, and then the single words of the frequent ones, so the results are exact
+whatever the size of the table.
 If the words of a corpus are very many times the places, the last pass counts more phrases than it need.
 """
 
@@ -55,25 +56,27 @@ class _Slice:
         self.salts = salts[self.text_of]
         self.piece = np.concatenate([[0], np.cumsum(self.data == 10)])[self.words.starts] + self.text_of
 
-    def phrases(self, reached: np.ndarray, most_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    def phrases(self, reached: np.ndarray, longest: int, most_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """For each size: the phrases' first words, their places, and the scan from which they are counted.
 
-        Places are even for phrases that longer ones wait for, and odd for those of the last two sizes.
+        Places are even for phrases that longer ones wait for, and odd for those of the last two sizes up to ``most_words``.
         """
         shift = np.uint64(65 - len(reached).bit_length())
         hashes, factors = self.words.hashes, textscan.numbers(most_words, 2)
         with np.errstate(over="ignore"):
             at, total, since = np.arange(len(hashes)), hashes * factors[0], np.zeros(len(hashes), np.uint8)
-            for size in range(1, most_words + 1):
+            for size in range(1, longest + 1):
                 places = (textscan.mix(total ^ self.salts[at]) >> shift).astype(np.uint32) & ~np.uint32(1) | np.uint32(size >= most_words - 1)
                 yield size, at, places, since
+                if size == longest:
+                    return
                 begun = reached[places]
                 both = (begun[:-1] > 0) & (begun[1:] > 0) & (at[1:] == at[:-1] + 1)
                 both[both] = self.piece[at[:-1][both]] == self.piece[at[:-1][both] + size]
                 since = np.maximum(begun, since)  # others may have filled a phrase's place before it was counted itself
                 since = np.maximum(since[:-1], since[1:])[both]
                 at, total = at[:-1][both], total[:-1][both]
-                if size == most_words or not len(at):
+                if not len(at):
                     return
                 total = total + hashes[at + size] * factors[size]
 
@@ -100,8 +103,8 @@ def _count_places(batches: Iterator[pa.RecordBatch], packed: bytes, scan: int, s
     """How often each place was met by phrases that are to be counted in this scan, in parts of the table."""
     reached = np.frombuffer(zlib.decompress(packed), np.uint8)
     for held, _ in _slices(batches):
-        phrases = held.phrases(reached, most_words)
-        met = [p[(since <= scan) & (scan < since.astype(int) + shards)] for size, _, p, since in phrases if size < most_words]
+        phrases = held.phrases(reached, most_words - 1, most_words)
+        met = [p[(since <= scan) & (scan < since.astype(int) + shards)] for _, _, p, since in phrases]
         places, counts = np.unique(np.concatenate(met or [np.zeros(0, np.uint32)]), return_counts=True)
         cuts = np.searchsorted(places, np.arange(0, len(reached) + (1 << PART), 1 << PART))
         parts = [k for k in range(len(cuts) - 1) if cuts[k] < cuts[k + 1]]
@@ -121,13 +124,15 @@ def _add_parts(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa
     yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(packed, pa.binary())], ["part", "sums"])
 
 
-def _count_phrases(batches: Iterator[pa.RecordBatch], packed: bytes, most_words: int) -> Iterator[pa.RecordBatch]:
-    """How often each phrase occurs that may be frequent, and how many words there are (as the empty phrase)."""
+def _count_phrases(batches: Iterator[pa.RecordBatch], packed: bytes, most_words: int, single: bool) -> Iterator[pa.RecordBatch]:
+    """How often phrases occur that may be frequent: single words at the given places, or longer phrases and, as the empty one, all words."""
     reached = np.frombuffer(zlib.decompress(packed), np.uint8)
     for held, langs in _slices(batches):
-        words = np.bincount(held.text_of, minlength=len(langs))
-        yield _counts(langs, 0, pa.array([""] * len(langs)), words)
-        for size, at, places, _ in held.phrases(reached, most_words):
+        if not single:
+            yield _counts(langs, 0, pa.array([""] * len(langs)), np.bincount(held.text_of, minlength=len(langs)))
+        for size, at, places, _ in held.phrases(reached, 1 if single else most_words, most_words):
+            if size == 1 and not single:
+                continue
             if size < most_words:
                 at = at[reached[places] > 0]
             # Two independent hashes tell phrases apart; their text is taken from one occurrence.
@@ -139,6 +144,14 @@ def _count_phrases(batches: Iterator[pa.RecordBatch], packed: bytes, most_words:
             yield _counts(langs.take(pa.array(held.text_of[first])), size, held.text(first, first + size - 1), np.diff(np.append(begins, len(at))))
 
 
+def _word_places(batches: Iterator[pa.RecordBatch], table: int, most_words: int) -> Iterator[pa.RecordBatch]:
+    """The places of all single words of some texts."""
+    nothing = np.zeros(1 << table, np.uint8)
+    for held, _ in _slices(batches):
+        for _, _, places, _ in held.phrases(nothing, 1, most_words):
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(places).astype(np.int32))], ["place"])
+
+
 def _counts(langs: pa.Array, size: int, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
     columns = [langs, pa.array(np.full(len(langs), size, np.int32)), phrases, pa.array(counts.astype(np.int64))]
     return pa.RecordBatch.from_arrays(columns, ["lang", "words", "phrase", "count"])
@@ -148,8 +161,9 @@ def frequent_phrases(
     texts: DataFrame, lang_col: str = "lang", text_col: str = "text", threshold: int = THRESHOLD, most_words: int = MOST_WORDS,
     shards: int = SHARDS, table: int = PLACES,
 ) -> DataFrame:
-    """(lang, words, phrase, count) of every phrase of up to ``most_words`` words that occurs ``threshold`` times or more in its language.
+    """(lang, words, phrase, count) of every phrase of two to ``most_words`` words that occurs ``threshold`` times or more in its language.
 
+    The single words of these phrases are listed too.
     Pieces of text end at any of ``.,;:!?`` and at line ends; words are separated by
     blanks and tabs, and A-Z count as a-z.  All occurrences within pieces count,
     overlapping ones too.  The empty phrase has 0 words, and its count is the number
@@ -178,10 +192,19 @@ def frequent_phrases(
         reached[new] = scan
         if new[::2].any():
             last_start = scan
-    packed = zlib.compress(reached, 1)
-    found = read.select("lang", "text").mapInArrow(lambda batches: _count_phrases(batches, packed, most_words), COUNTS)
-    sums = found.groupBy("lang", "words", "phrase").agg(F.sum("count").alias("count"))
-    return sums.filter((F.col("words") == 0) | (F.col("count") >= threshold)).checkpoint()
+
+    def exact(table: np.ndarray, single: bool) -> DataFrame:
+        packed = zlib.compress(table, 1)
+        found = read.select("lang", "text").mapInArrow(lambda batches: _count_phrases(batches, packed, most_words, single), COUNTS)
+        sums = found.groupBy("lang", "words", "phrase").agg(F.sum("count").alias("count"))
+        return sums.filter((F.col("words") == 0) | (F.col("count") >= threshold)).checkpoint()
+
+    longer = exact(reached, single=False)
+    texts_of = longer.filter("words > 0").select("lang", F.col("phrase").alias("text"))
+    places = texts_of.mapInArrow(lambda batches: _word_places(batches, table, most_words), "place int").distinct()
+    needed = np.zeros(1 << table, np.uint8)
+    needed[places.toArrow()["place"].to_numpy()] = 1  # no more than the table has
+    return longer.unionByName(exact(needed, single=True))
 
 
 def collocations(phrases: DataFrame, most: int, absorbed_percent: int = 100) -> DataFrame:
