@@ -15,7 +15,7 @@ from starmart.operators import checks
 from starmart.plans import publish as pub
 from pyspark.sql import functions as F
 
-from starmart.plans import analytics, catalogue, dashboard, deliveries, recommend, reports, star, warehouse
+from starmart.plans import analytics, catalogue, cleaning, customers, dashboard, deliveries, forecast, recommend, reports, star, warehouse
 from starmart.schemas import TABLES
 from starmart.sources import dump, landing
 from starmart.sources.tables import Sources, read_table, table_path
@@ -433,12 +433,16 @@ def clean_warehouse_build(spark: SparkSession, root: str) -> DataFrame:
 
 def delivered_sales_merge(spark: SparkSession, root: str) -> DataFrame:
     """Merge dated deliveries into the invoice and line tables, then publish and return the line fact over them."""
+    return _merge_deliveries(spark, root)
+
+
+def _merge_deliveries(spark: SparkSession, root: str) -> DataFrame:
     merged, files = deliveries.merged_sales(_src(spark, root), read_table(spark, root, "delivery_line"))
     namespace = pub.source_namespace("merged", root)
-    tables = {name: pub.publish(rows, namespace, name) for name, rows in merged.items()}
-    fact = pub.publish(star.line_fact(tables["invoice_line"], tables["invoice"]), "star_compact", "fact_invoice_line")
-    pub.publish(files, namespace, "delivered_files")
-    return fact
+    with pub.Release(spark) as release:
+        tables = {name: release.write(rows, namespace, name) for name, rows in merged.items()}
+        release.write(files, namespace, "delivered_files")
+        return release.write(star.line_fact(tables["invoice_line"], tables["invoice"]), "star_compact", "fact_invoice_line")
 
 
 def customer_history(spark: SparkSession, root: str) -> DataFrame:
@@ -447,6 +451,42 @@ def customer_history(spark: SparkSession, root: str) -> DataFrame:
     return pub.publish(history, "star", "dim_customer_history")
 
 
+def sales_with_customer_history(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the deliveries, and publish each sale with the customer record that held on its date."""
+    linked = customers.with_customer_version(_merge_deliveries(spark, root), customer_history(spark, root))
+    return pub.publish(linked, "star_compact", "fact_sales_history")
+
+
+# ---------------------------------------------------------------- customers
+
+
+def customer_identities(spark: SparkSession, root: str) -> DataFrame:
+    """One person id for all customer ids that share an e-mail address or phone number."""
+    return customers.customer_identities(read_table(spark, root, "store_customer"))
+
+
+def customer_data_expiry(spark: SparkSession, root: str) -> DataFrame:
+    """Clear the personal data of customers who stopped buying; publish the cleared tables and both customer dimensions."""
+    with pub.Release(spark) as release:
+        tables = customers.cleared_tables(_src(spark, root))
+        stored = {name: release.write(rows, pub.source_namespace("cleared", root), name) for name, rows in tables.items()}
+        release.write(star.dim_customers(stored), "star", "dim_customers")
+        release.write(star.compact_dim_customer(stored), "star_compact", "dim_customer")
+    return stored["store_customer"]
+
+
+def sales_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Publish and return the sums of accepted sales by year, country, genre and representative, with every subtotal."""
+    src = cleaning.accepted(_src(spark, root))
+    cube = customers.sales_cube(star.fact_sales(src), star.dim_customers(src), star.dim_genre(src))
+    return pub.publish(cube, "dashboard", "sales_cube")
+
+
+def country_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Expected revenue per billing country and month of the coming year, with a trial on the past one."""
+    return forecast.country_revenue_forecast(read_table(spark, root, "invoice"))
+
+
 # ---------------------------------------------------------------- streams
 
 

@@ -7,9 +7,8 @@ leading rows of each report with ties kept and each leader's lead over the
 next row.  ``star_reconciliation`` checks laws that any correct build of the
 stars and reports satisfies.
 
-None of these numbers rows with a window over a whole report: rows are spread
-over sorted ranges and numbered within each, and leaders come from a ``rank``/``dense_rank`` filter that
-Spark evaluates per partition before anything is gathered.
+No window runs over a whole report: rows are spread over sorted ranges and
+numbered within each, and leaders are found among the counts of each value, however many rows share it.
 """
 
 from __future__ import annotations
@@ -24,6 +23,7 @@ from starmart.operators.indexing import number_within
 from starmart.plans import reports
 from starmart.functions import line_amount
 from starmart.functions.calendar import WEEKDAY_NAMES
+from starmart.session import checkpoint_root
 
 Src = Mapping[str, DataFrame]
 
@@ -76,7 +76,7 @@ def dashboard_feed(src: Src) -> DataFrame:
     first), then label (null last); weekdays from Sunday.
     """
     order = [F.col("sort_value").desc_nulls_first(), F.col("label").asc_nulls_last()]
-    placed = number_within(stacked_panels(src), "panel", order, "position")
+    placed = number_within(stacked_panels(reports.with_line_totals(src)), "panel", order, "position")
     return placed.select("panel", F.col("position").cast("int").alias("position"), "label", F.explode("measures").alias("m")).select(
         "panel", "position", "label", "m.metric", "m.value"
     )
@@ -85,37 +85,30 @@ def dashboard_feed(src: Src) -> DataFrame:
 def report_leaders(src: Src, max_rank: int = 3) -> DataFrame:
     """Per report: rows ranked 1 to ``max_rank`` (ties kept) with their percentage lead over the next row.
 
-    A ``dense_rank() <= max_rank + 1`` filter keeps every row that can be a
-    leader or the row right after the last leader; Spark applies it per
-    partition before the single-partition ranking, so only a handful of rows
-    per partition move.
+    The rows of each value are counted first.  The ranks of the few highest values, and what follows each, then
+    come from those counts, so a tie of millions of rows is never sorted or gathered.
     """
-    parts = []
-    for panel, build, label, measures in PANELS:
-        m = measures[0]
-        rep = build(src).where(F.col(m).isNotNull()).select(F.col(label).cast("string").alias("label"), F.col(m).cast(VALUE).alias("value"))
-        by_value = Window.orderBy(F.col("value").desc())
-        head = rep.withColumn("_dr", F.dense_rank().over(by_value)).where(F.col("_dr") <= max_rank + 1)
-        ordered = Window.orderBy(F.col("value").desc(), F.col("label").asc_nulls_last())
-        ranked = head.withColumn("rank", F.rank().over(by_value)).withColumn("_next", F.lead("value").over(ordered))
-        lead = F.when(
-            F.col("_next").isNotNull() & (F.col("_next") != 0),
-            # Exact decimal difference, then the ratio in double precision.
-            (F.col("value") - F.col("_next")).cast("double") * 100 / F.col("_next").cast("double"),
-        )
-        parts.append(
-            ranked.where(F.col("rank") <= max_rank).select(
-                F.lit(panel).alias("panel"),
-                "label",
-                "value",
-                F.col("rank").cast("int").alias("rank"),
-                lead.cast("double").alias("lead_pct"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    checkpoint_root(src["invoice"].sparkSession)
+    rows = stacked_panels(reports.with_line_totals(src)).select("panel", "label", F.col("measures")[0]["value"].alias("value"))
+    rows = rows.where(F.col("value").isNotNull()).checkpoint()
+
+    # Rows of one value are in order of their labels, null last: all but the last are followed by an equal.
+    last = F.when(F.count("label") == F.count(F.lit(1)), F.max("label")).alias("last")
+    values = rows.groupBy("panel", "value").agg(F.count(F.lit(1)).alias("n"), last)
+    downwards = Window.partitionBy("panel").orderBy(F.col("value").desc())
+    top = values.withColumn("place", F.row_number().over(downwards)).where(F.col("place") <= max_rank + 1)
+    above = F.coalesce(F.sum("n").over(downwards.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    top = top.withColumn("rank", (above + 1).cast("int")).withColumn("below", F.lead("value").over(downwards))
+    leaders = top.where(F.col("rank") <= max_rank).select("panel", "value", "rank", "last", "below")
+
+    following = F.when(F.col("label").eqNullSafe(F.col("last")), F.col("below")).otherwise(F.col("value"))
+    lead = F.when(
+        following != 0,
+        # Exact decimal difference, then the ratio in double precision.
+        (F.col("value") - following).cast("double") * 100 / following.cast("double"),
+    )
+    # At most ``max_rank`` values for each report.
+    return rows.join(F.broadcast(leaders), ["panel", "value"]).select("panel", "label", "value", "rank", lead.alias("lead_pct"))
 
 
 def star_reconciliation(src: Src, sales: DataFrame, lines: DataFrame, dates: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ in plain SQL over the source tables; the tests compare both.
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -26,13 +27,24 @@ from pyspark.sql import functions as F
 
 from starmart.functions import calendar_date, full_name, line_amount, weekday_name, weekday_number
 from starmart.operators.ranking import by_measure, ranked_within, top_k
+from starmart.session import checkpoint_root
 
 Src = Mapping[str, DataFrame]
 
+LINE_TOTALS = "line_totals"
 
-def _line_totals(src: Src, key: str = "TrackId") -> DataFrame:
-    """Sale lines reduced to one row per key: line count, counted quantities, units and revenue."""
-    return src["invoice_line"].groupBy(key).agg(
+
+def with_line_totals(src: Src) -> Src:
+    """The same tables, with the sums of sale lines per track worked out once and stored, for runs of several reports."""
+    checkpoint_root(src["invoice_line"].sparkSession)
+    return ChainMap({LINE_TOTALS: _line_totals(src).checkpoint()}, src)
+
+
+def _line_totals(src: Src) -> DataFrame:
+    """Sale lines reduced to one row per track: line count, counted quantities, units and revenue."""
+    if isinstance(src, ChainMap) and LINE_TOTALS in src.maps[0]:
+        return src[LINE_TOTALS]
+    return src["invoice_line"].groupBy("TrackId").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count("Quantity").alias("counted"),
         F.sum("Quantity").alias("units"),

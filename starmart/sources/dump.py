@@ -5,8 +5,8 @@ should read, so no file is ever scanned from start to end in one place:
 
 1. What a line means depends on where it starts: in code, in a string or in a
    block comment, and inside or outside a bracket.  For each of these six
-   states, regular expressions tell which state the line ends in.  Walking
-   those answers in blocks of lines (small integers only) gives every line its
+   states, regular expressions tell which state the line ends in.  Joining
+   those answers along the file, as one small integer for each line, gives every line its
    true state (:func:`line_states`).
 2. Comments are removed, and lines that end in a string or bracket are joined
    with those that close it.  The pieces are cut at semicolons, which numbers
@@ -22,12 +22,10 @@ A string or bracket that is still open when a file ends yields nothing.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.prefix import BLOCK_SIZE, running
+from starmart.operators.prefix import WALK_BLOCK, after, move, running, states
 from starmart.schemas import SOURCE_TABLES, TABLES
 from starmart.session import checkpoint_root
 from starmart.sources.landing import DATE_OR_DATETIME, INTEGER
@@ -58,7 +56,7 @@ def dump_lines(landing: DataFrame) -> DataFrame:
 
 
 def _moves(line: Column) -> tuple[Column, Column]:
-    """Per starting state, the state a line ends in and the number of statements that it ends."""
+    """The change of state that a line makes, and per starting state the number of statements that it ends."""
     ends, semicolons = [], []
     for opener in OPENERS:
         text = F.concat(F.lit(opener), line)
@@ -69,82 +67,22 @@ def _moves(line: Column) -> tuple[Column, Column]:
         for inside in (0, 1):
             ends.append(lexical + F.when(mark == "(", 1).when(mark == "", inside).otherwise(0))
             semicolons.append(F.length(code) - F.length(F.replace(code, F.lit(";"), F.lit(""))))
-    return F.array(*ends), F.array(*semicolons)
-
-
-def _walk(block: pd.DataFrame, starts: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """States, ended statements and started pieces before each line (and after the last), per starting state."""
-    moves = np.stack(block["moves"].to_numpy())
-    semicolons = np.stack(block["semicolons"].to_numpy())
-    states = np.empty((len(block) + 1, len(starts)), dtype=np.int64)
-    states[0] = starts
-    for i, move in enumerate(moves):
-        states[i + 1] = move[states[i]]
-    ended = np.zeros_like(states)
-    np.cumsum(np.take_along_axis(semicolons, states[:-1], axis=1), axis=0, out=ended[1:])
-    started = np.zeros_like(states)
-    np.cumsum(states[:-1] == 0, axis=0, out=started[1:])
-    return states, ended, started
-
-
-def _summarise(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
-    """What a whole block does from each state it may start in."""
-    totals = [x[-1].tolist() for x in _walk(block.sort_values("line_no"), list(range(STATES)))]
-    return pd.DataFrame([(*key, *totals)], columns=["file_name", "block", "state", "ended", "started"])
-
-
-def _carry(key: tuple, blocks: pd.DataFrame) -> pd.DataFrame:
-    """The state and counts that each block of a file starts with (one short row per block)."""
-    state, ended, started, rows = 0, 0, 0, []
-    for b in blocks.sort_values("block").itertuples():
-        rows.append((*key, b.block, state, ended, started))
-        ended, started, state = ended + b.ended[state], started + b.started[state], b.state[state]
-    return pd.DataFrame(rows, columns=["file_name", "block", "state", "ended", "started"])
-
-
-def _place(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
-    """The true state and counts of every line of a block."""
-    block = block.sort_values("line_no")
-    first = block.iloc[0]
-    states, ended, started = (x[:, 0] for x in _walk(block, [first["state"]]))
-    return pd.DataFrame(
-        {
-            "file_name": block["file_name"],
-            "line_no": block["line_no"],
-            "state": states[:-1],
-            "end_state": states[1:],
-            "ended": ended[:-1] + first["ended"],
-            "piece": started[1:] + first["started"],
-        }
-    )
+    return move(ends), F.array(*semicolons)
 
 
-def line_states(lines: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def line_states(lines: DataFrame, block_size: int = WALK_BLOCK) -> DataFrame:
     """Add to each line its state at start and end, the statements ended before it, and its piece's number.
 
-    A piece starts on every line that starts in code outside a bracket.  Only
-    line numbers and small integers enter Python, a block at a time.
+    A piece starts on every line that starts in code outside a bracket.
     """
     checkpoint_root(lines.sparkSession)
-    moves, semicolons = _moves(F.col("line"))
-    steps = lines.select(
-        "file_name",
-        "line_no",
-        F.floor(F.col("line_no") / block_size).alias("block"),
-        moves.alias("moves"),
-        semicolons.alias("semicolons"),
-    ).checkpoint()
-    by_state = "state array<bigint>, ended array<bigint>, started array<bigint>"
-    summaries = steps.groupBy("file_name", "block").applyInPandas(_summarise, f"file_name string, block bigint, {by_state}")
-    carried = summaries.groupBy("file_name").applyInPandas(
-        _carry, "file_name string, block bigint, state bigint, ended bigint, started bigint"
-    )
-    placed = (
-        steps.join(carried, ["file_name", "block"])
-        .groupBy("file_name", "block")
-        .applyInPandas(
-            _place, "file_name string, line_no bigint, state bigint, end_state bigint, ended bigint, piece bigint"
-        )
+    change, semicolons = _moves(F.col("line"))
+    steps = lines.select("file_name", "line_no", change.alias("change"), semicolons.alias("semicolons")).checkpoint()
+    walked = states(steps, "file_name", "line_no", "change", "state", STATES, block_size)
+    ends = F.get("semicolons", F.col("state").cast("int")).cast("long")
+    counted = running(walked, "file_name", "line_no", sums={"ended": ends, "piece": (F.col("state") == 0).cast("long")})
+    placed = counted.select(
+        "file_name", "line_no", "state", after(F.col("change"), F.col("state")).alias("end_state"), (F.col("ended") - ends).alias("ended"), "piece"
     )
     return lines.join(placed, ["file_name", "line_no"])
 
@@ -157,7 +95,7 @@ def _without_comments(line: Column, state: Column) -> Column:
     return F.when(in_string, F.substring(kept, 2, F.length(kept))).otherwise(kept)
 
 
-def statement_parts(lines: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def statement_parts(lines: DataFrame, block_size: int = WALK_BLOCK) -> DataFrame:
     """Comment-free parts of statements: file_name, statement (its number), part (its place in the file), text.
 
     A part never ends inside a string or bracket.
@@ -196,7 +134,7 @@ def _value(v: Column) -> Column:
     return F.when(v.startswith("'"), quoted).when(F.upper(bare) == "NULL", F.lit(None)).otherwise(bare)
 
 
-def dump_rows(landing: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def dump_rows(landing: DataFrame, block_size: int = WALK_BLOCK) -> DataFrame:
     """One row per tuple: file_name, statement, table_name (lower case), row_no within the file, fields, columns."""
     parts = statement_parts(dump_lines(landing), block_size).where(F.trim("text") != "").checkpoint()
     statement = ["file_name", "statement"]

@@ -2,6 +2,7 @@
 
 from starmart import jobs
 from starmart.plans import star
+from starmart.sources import dump
 from starmart.sources.tables import Sources
 from tests.conftest import data_dir
 
@@ -48,6 +49,8 @@ def test_rank_filter_limited_per_partition(spark):
 def test_leaders_limit_each_partition_before_gathering(spark):
     p = plan(jobs.report_leaders(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in p and "Partial" in p
+    # Reports are never gathered in one task: every window is dealt by report.
+    assert "SinglePartition" not in p and "windowspecdefinition(value" not in p
 
 
 def test_sales_fact_shuffles_lines_by_invoice_and_track_only(spark):
@@ -73,3 +76,9 @@ def test_sales_fact_shuffles_lines_by_invoice_and_track_only(spark):
             assert moved and found == keys
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", held)
+
+
+def test_dump_lines_are_walked_without_python(spark):
+    lines = spark.read.parquet(f"{data_dir('sf0.001')}/landing_line.parquet")
+    p = plan(dump.line_states(dump.dump_lines(lines)))
+    assert "Window" in p and "Pandas" not in p and "Python" not in p and "Arrow" not in p
