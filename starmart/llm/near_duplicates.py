@@ -14,7 +14,9 @@ The forest finds most links, but not all: blocks cut long runs, and each documen
 proposes only some neighbours.  An exact join finds every link that is left between
 two groups.  Put all shingles in one fixed order, rare ones first: two sets that
 are similar enough then share some among little more than the first quarter of each.  Links within a
-group change nothing, so large groups of copies cost the join little.
+group change nothing, so large groups of copies cost the join little.  Where very many documents of several groups share a
+shingle, they are compared in strips, by bitmaps that tell how many shingles two sets differ in at
+least, and only pairs that may be similar enough go on.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm import textscan
@@ -48,8 +50,12 @@ SAMPLE = 10_000
 COMMON = 5
 #: Leading shingles that two documents must share to be compared; each set shows as many more.
 SHARED = 8
-#: Rows compared with a whole run at a time.
-STRIP = 256
+#: Documents that share a leading shingle and are paired as they are; more are compared by their bitmaps, in strips.
+RUN, STRIP = 64, 1024
+#: Bits of a bitmap for each shingle, at least, and bits of the smallest one.
+BITS, LEAST_BITS = 8, 256
+#: Places for hashed ids in the table that sorts out texts before a join.
+PLACES = 1 << 21
 
 _FACTORS = textscan.numbers(SIGNATURE, 3)
 _SEQUENCES = np.stack([np.random.RandomState(k).permutation(SIGNATURE)[:PREFIX] for k in range(ORDERS)])
@@ -78,17 +84,25 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
         return textscan.mix(low)
 
 
-PROFILE = "struct<n_shingles: bigint, digest: binary, signature: binary, places: array<binary>>"
+PROFILE = "struct<n_shingles: bigint, digest: binary, signature: binary, bits: binary, places: array<binary>>"
+
+
+def _bits(shingles: np.ndarray) -> bytes:
+    """A bitmap with a bit for each shingle; its length is a power of two and follows the size of the set."""
+    held = np.zeros(max(LEAST_BITS, 1 << (BITS * len(shingles) - 1).bit_length()), bool)
+    held[shingles & np.uint64(len(held) - 1)] = True
+    return np.packbits(held).tobytes()
 
 
 def _profile(texts: pa.Array) -> pa.Array:
-    """Set size, set digest, one byte per signature value, and the place in each order."""
-    sizes, digests, signatures, places = [], [], [], []
+    """Set size, set digest, one byte per signature value, bitmap, and the place in each order."""
+    sizes, digests, signatures, bits, places = [], [], [], [], []
     for shingles in _shingle_sets(texts):
         sizes.append(len(shingles))
         if not len(shingles):
             digests.append(None)
             signatures.append(None)
+            bits.append(None)
             places.append(None)
             continue
         values = _signature(shingles)
@@ -97,12 +111,13 @@ def _profile(texts: pa.Array) -> pa.Array:
         rest = short[_SEQUENCES[:, 1:]].tobytes()
         digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
         signatures.append(short.tobytes())
+        bits.append(_bits(shingles))
         places.append(
             [bytes([k]) + heads[4 * k : 4 * k + 4] + rest[(PREFIX - 1) * k : (PREFIX - 1) * (k + 1)] for k in range(ORDERS)]
         )
     return pa.StructArray.from_arrays(
-        [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(signatures, pa.binary()), pa.array(places, pa.list_(pa.binary()))],
-        ["n_shingles", "digest", "signature", "places"],
+        [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(signatures, pa.binary()), pa.array(bits, pa.binary()), pa.array(places, pa.list_(pa.binary()))],
+        ["n_shingles", "digest", "signature", "bits", "places"],
     )
 
 
@@ -199,37 +214,56 @@ def _leading(common: np.ndarray) -> Callable[[pa.Array], pa.Array]:
     return lead
 
 
+#: A pair of documents that share a leading shingle; or, if ``run`` is set, document ``a`` in strip ``b`` of a long run.
+BRIDGE = "a bigint, b bigint, part_a bigint, part_b bigint, least bigint, run bigint, minor boolean"
+
+
 def _bridges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each leading shingle that two documents of different groups share, from rows (key, id, part, size, at) sorted by key.
+    """Documents of different groups that share a leading shingle, from rows (key, id, part, size, at) sorted by key.
 
-    ``least`` is the number of such rows that every linked pair has.  A row is left out if the shingles from
+    Up to ``RUN`` documents are paired, a row for each shared shingle; ``least`` is the number of such rows that every
+    linked pair has if it shares no longer run.  A row is left out if the shingles from
     the shared one on are too few for it to be among the first ``SHARED`` of a linked pair.
+    Longer runs are cut into strips.  Documents outside the run's largest group are in every strip as well, as ``minor``.
     """
     names = ["key", "id", "part", "size", "at"]
     share = SIMILARITY_PERCENT / (100 + SIMILARITY_PERCENT) - 1e-9
 
-    def pairs(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def paired(ids: np.ndarray, part: np.ndarray, size: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
+        left, need = size - at, share * (size[:, None] + size[None, :])
+        a, b = np.nonzero((part[:, None] < part[None, :]) & (np.minimum(left[:, None], left[None, :]) + SHARED > need))
+        nothing = np.full(len(a), -1)
+        return [ids[a], ids[b], part[a], part[b], np.minimum(SHARED, np.ceil(need[a, b]).astype(np.int64)), nothing, nothing]
+
+    def cut(key: int, ids: np.ndarray, part: np.ndarray) -> list[np.ndarray]:
+        parts, counts = np.unique(part, return_counts=True)
+        minor = np.flatnonzero(part != parts[np.argmax(counts)])
+        strips = -(-len(ids) // STRIP)
+        who = np.concatenate([np.arange(len(ids)), np.tile(minor, strips)])
+        strip = np.concatenate([np.arange(len(ids)) // STRIP, np.repeat(np.arange(strips), len(minor))])
+        nothing = np.full(len(who), -1)
+        return [ids[who], strip, part[who], nothing, nothing, np.full(len(who), key & 0xFFFFFFFF), np.arange(len(who)) >= len(ids)]
+
+    def runs(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
         edges = np.flatnonzero(np.diff(rows[0])) + 1
         begins, ends = np.r_[0, edges], np.r_[edges, rows.shape[1]]
         mixed = np.minimum.reduceat(rows[2], begins) != np.maximum.reduceat(rows[2], begins)
         found, waiting = [], 0
         for lo, hi in zip(begins[mixed], ends[mixed], strict=True):
-            _, ids, part, size, at = rows[:, lo:hi]
-            left = size - at
-            for top in range(0, hi - lo, STRIP):
-                strip = slice(top, top + STRIP)
-                need = share * (size[strip, None] + size[None, :])
-                a, b = np.nonzero((part[strip, None] < part[None, :]) & (np.minimum(left[strip, None], left[None, :]) + SHARED > need))
-                found.append(np.stack([ids[strip][a], ids[b], part[strip][a], part[b], np.minimum(SHARED, np.ceil(need[a, b]).astype(np.int64))]))
-                waiting += len(a)
-                if waiting > 100_000:
-                    yield emit(found)
-                    found, waiting = [], 0
+            key, ids, part, size, at = rows[:, lo:hi]
+            found.append(np.stack(paired(ids, part, size, at) if hi - lo <= RUN else cut(int(key[0]), ids, part)))
+            waiting += found[-1].shape[1]
+            if waiting > 100_000:
+                yield emit(found)
+                found, waiting = [], 0
         if waiting:
             yield emit(found)
 
     def emit(found: list[np.ndarray]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found, axis=1)], ["a", "b", "part_a", "part_b", "least"])
+        columns = np.concatenate(found, axis=1)
+        pairs = columns[5] < 0
+        held = [*map(pa.array, columns[:5]), pa.array(columns[5], mask=pairs), pa.array(columns[6] > 0, mask=pairs)]
+        return pa.RecordBatch.from_arrays(held, [c.split()[0] for c in BRIDGE.split(", ")])
 
     waiting = []
     for batch in batches:
@@ -238,11 +272,43 @@ def _bridges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = np.stack([batch[n].to_numpy(zero_copy_only=False).astype(np.int64) for n in names])
         last = int(np.searchsorted(rows[0], rows[0, -1]))
         if last or (waiting and waiting[0][0, 0] != rows[0, 0]):
-            yield from pairs(np.concatenate([*waiting, rows[:, :last]], axis=1))
+            yield from runs(np.concatenate([*waiting, rows[:, :last]], axis=1))
             waiting = []
         waiting.append(rows[:, last:])
     if waiting:
-        yield from pairs(np.concatenate(waiting, axis=1))
+        yield from runs(np.concatenate(waiting, axis=1))
+
+
+def _close_pairs(strip: pa.Table) -> pa.Table:
+    """Pairs of a minor document and one of the strip whose sets may be similar enough, as their bitmaps tell for sure."""
+    ids, part, size, minor = (strip[c].to_numpy() for c in ("a", "part_a", "n_shingles", "minor"))
+    maps = strip["bits"].to_pylist()
+    length = np.array([len(m) for m in maps])
+    found = [np.zeros((4, 0), np.int64)]
+    for bits in np.unique(length):
+        # Sets of similar size have bitmaps of one length, or of two neighbouring ones: the longer is folded.
+        held = {n: np.flatnonzero(length == n) for n in (bits, 2 * bits)}
+        folded = {n: np.frombuffer(b"".join(maps[i] for i in at), np.uint8).reshape(len(at), n // bits, bits) for n, at in held.items()}
+        words = {n: np.bitwise_or.reduce(m, axis=1).view(np.uint64) for n, m in folded.items()}
+        for one, other in ((bits, bits), (bits, 2 * bits), (2 * bits, bits)):
+            rows, columns = minor[held[one]], ~minor[held[other]]
+            a, b, x, y = held[one][rows], held[other][columns], words[one][rows], words[other][columns]
+            step = max(1, (1 << 21) // max(1, y.size))
+            for at in range(0, len(a), step):
+                some = a[at : at + step]
+                differ = np.bitwise_count(x[at : at + step, None] ^ y[None]).sum(axis=2, dtype=np.int64)
+                most = (size[some][:, None] + size[b][None]) * (100 - SIMILARITY_PERCENT)
+                i, j = np.nonzero((differ * (100 + SIMILARITY_PERCENT) <= most) & (part[some][:, None] != part[b][None]))
+                found.append(np.stack([ids[some[i]], ids[b[j]], part[some[i]], part[b[j]]]))
+    return pa.table(dict(zip(("a", "b", "part_a", "part_b"), np.concatenate(found, axis=1), strict=True)))
+
+
+def _among(ids: DataFrame) -> Column:
+    """False for most values of ``id`` that are not in ``ids``: sorts out rows before they are shuffled for a join."""
+    place = F.pmod(F.xxhash64("id"), F.lit(PLACES)).cast("int")
+    table = np.zeros(PLACES, bool)
+    table[ids.select(place.alias("place")).distinct().toArrow()["place"].to_numpy()] = True  # no more than the table has
+    return F.arrow_udf(lambda places: pa.array(table[places.to_numpy()]), "boolean")(place)
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -273,8 +339,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     pairs = ordered.mapInArrow(_neighbour_pairs, "a bigint, b bigint").filter("a <> b").distinct().checkpoint()
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        involved = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-        sets = texts.join(involved, "id", "left_semi").dropDuplicates(["id"]).select("id", shingles("text").alias("s"))
+        involved = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct().checkpoint()
+        sets = texts.filter(_among(involved)).join(involved, "id", "left_semi").dropDuplicates(["id"]).select("id", shingles("text").alias("s"))
         return (
             pairs.join(sets.select(F.col("id").alias("a"), F.col("s").alias("s_a")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("s").alias("s_b")), "b")
@@ -296,9 +362,13 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .join(parts.select(F.col("rep").alias("id"), "part").distinct(), "id")
         .select("id", "part", "l.size", F.posexplode("l.keys").alias("at", "key"))
     )
-    shared = leading.repartition("key").sortWithinPartitions("key").mapInArrow(_bridges, "a bigint, b bigint, part_a bigint, part_b bigint, least bigint")
-    bridges = shared.groupBy("a", "b", "part_a", "part_b").agg(F.count("*").alias("n"), F.min("least").alias("least")).filter("n >= least")
-    joined = connected_components(confirmed(bridges.select("a", "b", "part_a", "part_b").checkpoint()).select(F.col("part_a").alias("a"), F.col("part_b").alias("b")))
+    shared = leading.repartition("key").sortWithinPartitions("key").mapInArrow(_bridges, BRIDGE).checkpoint()
+    links = ["a", "b", "part_a", "part_b"]
+    bridges = shared.filter("run is null").groupBy(*links).agg(F.count("*").alias("n"), F.min("least").alias("least")).filter("n >= least").select(links)
+    strips = shared.filter("run is not null").select("run", F.col("b").alias("strip"), F.col("a"), "part_a", "minor")
+    strips = strips.join(profiles.select(F.col("id").alias("a"), "n_shingles", "bits").dropDuplicates(["a"]), "a")
+    close = strips.groupBy("run", "strip").applyInArrow(_close_pairs, "a bigint, b bigint, part_a bigint, part_b bigint")
+    joined = connected_components(confirmed(bridges.union(close).distinct().checkpoint()).select(F.col("part_a").alias("a"), F.col("part_b").alias("b")))
     named = parts.join(joined, parts["part"] == joined["node"], "left").select("digest", F.coalesce("component", "part").alias("shared_component"))
     component = F.coalesce("shared_component", "id")
     return join_hot(profiles, named, "digest", "left").select(
