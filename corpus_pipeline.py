@@ -36,9 +36,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     groups = near_duplicates.near_duplicate_groups(keyed, id_col="_text").select("_text", "component_id").distinct()
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_text")).alias("first")
     kept = keyed.select("doc_id", "_text").distinct().join(groups, "_text").groupBy("component_id").agg(first)
-    kept = kept.select(F.col("first.doc_id").alias("_id"), F.col("first._text").alias("_kept"))
-    same = (F.col("_text") == F.col("_kept")) & F.col("doc_id").eqNullSafe(F.col("_id"))
-    return keyed.join(kept, same, "left_semi").dropDuplicates(["_text"]).select(*COLUMNS)
+    kept = kept.select(F.col("first._text").alias("_text"), F.col("first.doc_id").alias("_id")).checkpoint()
+    # Texts are dealt by their hash once; a second hash tells those apart that share the first.
+    held = keyed.join(kept, "_text").filter(F.col("doc_id").eqNullSafe(F.col("_id")))
+    return held.withColumn("_more", F.md5("text")).dropDuplicates(["_text", "_more"]).select(*COLUMNS)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
