@@ -35,7 +35,7 @@ MOST_WORDS = 5
 THRESHOLD = 100
 SHARDS = 4
 #: Places in the table of counts, and in each part of it that is added up alone, as powers of two.
-PLACES, PART = 24, 18
+PLACES, PART = 24, 16
 SLICE_BYTES = 8 << 20
 
 COUNTS = "lang string, words int, phrase string, count bigint"
@@ -99,7 +99,7 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Slice, pa.Arra
             yield _Slice(batch["text"].slice(lo, hi - lo), salts[lo:hi]), batch["lang"].slice(lo, hi - lo)
 
 
-def _count_places(batches: Iterator[pa.RecordBatch], packed: bytes, scan: int, shards: int, most_words: int) -> Iterator[pa.RecordBatch]:
+def _count_places(batches: Iterator[pa.RecordBatch], packed: bytes, scan: int, shards: int, most_words: int, threshold: int) -> Iterator[pa.RecordBatch]:
     """How often each place was met by phrases that are to be counted in this scan, in parts of the table."""
     reached = np.frombuffer(zlib.decompress(packed), np.uint8)
     for held, _ in _slices(batches):
@@ -108,19 +108,21 @@ def _count_places(batches: Iterator[pa.RecordBatch], packed: bytes, scan: int, s
         places, counts = np.unique(np.concatenate(met or [np.zeros(0, np.uint32)]), return_counts=True)
         cuts = np.searchsorted(places, np.arange(0, len(reached) + (1 << PART), 1 << PART))
         parts = [k for k in range(len(cuts) - 1) if cuts[k] < cuts[k + 1]]
-        columns = [[c[cuts[k] : cuts[k + 1]].astype("<u4").tobytes() for k in parts] for c in (places & ((1 << PART) - 1), counts)]
+        within, counts = places.astype(np.uint16), np.minimum(counts, threshold).astype(np.min_scalar_type(threshold))
+        columns = [[c[cuts[k] : cuts[k + 1]].tobytes() for k in parts] for c in (within, counts)]
         yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), *(pa.array(c, pa.binary()) for c in columns)], ["part", "places", "counts"])
 
 
 def _add_parts(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.RecordBatch]:
     """The sums of each part of the table, no higher than the threshold."""
     sums: dict[int, np.ndarray] = {}
+    kind = np.min_scalar_type(threshold)
     for batch in batches:
         for part, places, counts in zip(*(batch[c].to_pylist() for c in ("part", "places", "counts")), strict=True):
-            table = sums.setdefault(part, np.zeros(1 << PART, np.uint32))
-            places = np.frombuffer(places, "<u4")
-            table[places] = np.minimum(table[places].astype(np.int64) + np.frombuffer(counts, "<u4"), threshold)
-    packed = [zlib.compress(table.astype(np.min_scalar_type(threshold)), 1) for table in sums.values()]
+            table = sums.setdefault(part, np.zeros(1 << PART, np.int64))
+            places = np.frombuffer(places, np.uint16)
+            table[places] = np.minimum(table[places] + np.frombuffer(counts, kind), threshold)
+    packed = [zlib.compress(table.astype(kind), 1) for table in sums.values()]
     yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(packed, pa.binary())], ["part", "sums"])
 
 
@@ -182,7 +184,7 @@ def frequent_phrases(
     while scan < last_start + shards:
         packed = zlib.compress(reached, 1)
         shard = read.filter(F.col("shard") == scan % shards).select("lang", "text")
-        met = shard.mapInArrow(lambda batches: _count_places(batches, packed, scan, shards, most_words), "part int, places binary, counts binary")
+        met = shard.mapInArrow(lambda batches: _count_places(batches, packed, scan, shards, most_words, threshold), "part int, places binary, counts binary")
         added = met.repartition("part").mapInArrow(lambda batches: _add_parts(batches, threshold), "part int, sums binary")
         for row in added.collect():
             part = slice(row["part"] << PART, (row["part"] + 1) << PART)

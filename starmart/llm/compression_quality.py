@@ -18,15 +18,17 @@ from pyspark.sql import functions as F
 
 DICTIONARY_BYTES = 112 << 10
 LEVEL = 3
+#: Labelled documents of each kind that a model needs.
+FEWEST = 12
 
 
 @dataclass(frozen=True)
 class CompressionModel:
-    """Two dictionaries, the logistic weights, and the score of a text without bytes."""
+    """Two dictionaries, the logistic weights (none if all texts score alike), and the score of a text without bytes."""
 
     good: bytes
     bad: bytes
-    weights: tuple[float, float, float]
+    weights: tuple[float, ...]
     empty_score: float
 
 
@@ -71,7 +73,8 @@ def fit_compression_model(
     The sample is up to ``per_class`` documents of each label (1 good, 0 bad),
     chosen by a hash of their id among the rows of ``labels``.  Empty texts
     and texts over ``longest_bytes`` are left out of it.  Two thirds train the dictionaries, the
-    rest the curve.  Raises ``ValueError`` if a label has too few documents.
+    rest the curve.  If a label has fewer than ``FEWEST`` documents, also because a table is empty, the model gives
+    every text the same score: the share of good ones, or 0.5 without any label.
     """
     rank = F.xxhash64(F.col(id_col))
     known = labels.select(F.col(id_col), F.col(label_col).cast("int").alias("label")).filter(F.col(id_col).isNotNull())
@@ -89,8 +92,8 @@ def fit_compression_model(
     )
     rows.sort(key=lambda r: (r["rank"], r[id_col]))
     by_label = {v: [bytes(r["text"]) for r in rows if r["label"] == v] for v in (0, 1)}
-    if min(map(len, by_label.values())) < 12:
-        raise ValueError(f"too few labelled texts to learn from: {({k: len(v) for k, v in by_label.items()})}")
+    if min(map(len, by_label.values())) < FEWEST:
+        return CompressionModel(b"", b"", (), len(by_label[1]) / len(rows) if rows else 0.5)
     cut = {v: 2 * len(t) // 3 for v, t in by_label.items()}
     dictionaries = []
     for v in (1, 0):
@@ -107,8 +110,10 @@ def quality_score(text: Column, model: CompressionModel) -> Column:
     """Score from 0 to 1 of each whole text, higher for text like the good examples; null and empty texts score alike."""
 
     def score(texts: pa.Array) -> pa.Array:
-        compressors = _compressors(model.good, model.bad)
         out = np.full(len(texts), model.empty_score)
+        if not model.weights:
+            return pa.array(out)
+        compressors = _compressors(model.good, model.bad)
         for i, t in enumerate(texts):
             raw = t.as_buffer() if t.is_valid else b""
             if len(raw):

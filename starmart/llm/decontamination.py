@@ -13,7 +13,7 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm import textscan
@@ -32,7 +32,7 @@ def _normal(text: bytes) -> str:
     return f" {b' '.join(text.translate(_FOLD).split()).decode('latin-1')} "
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _automaton(items: tuple[tuple[str | None, bytes], ...]) -> ahocorasick.Automaton:
     """Maps each window to its number of words and the items that hold it."""
     windows: dict[str, tuple[int, set]] = {}
@@ -49,14 +49,19 @@ def _automaton(items: tuple[tuple[str | None, bytes], ...]) -> ahocorasick.Autom
     return found
 
 
-def _hits(items: tuple[tuple[str | None, bytes], ...], texts: pa.Array) -> pa.Array:
-    automaton = _automaton(items)
+def _hits(parts: list[tuple[tuple[str | None, bytes], ...]], texts: pa.Array) -> pa.Array:
+    """Hits of all parts in each text; one automaton is held at a time."""
     counts, word_spans, char_spans, held = [], [], [], []
-    for value in texts:
-        raw = value.as_buffer().to_pybytes() if value.is_valid else b""
-        text = _normal(raw)
+    raws = [value.as_buffer().to_pybytes() if value.is_valid else b"" for value in texts]
+    normal = [_normal(raw) for raw in raws]
+    matches: list[list] = [[] for _ in raws]
+    for items in parts:
+        automaton = _automaton(items)
+        for text, found in zip(normal, matches, strict=True):
+            if len(automaton) and len(text) > 2:
+                found += automaton.iter(text)
+    for raw, text, found in zip(raws, normal, matches, strict=True):
         counts.append(text.count(" ") - 1 if len(text) > 2 else 0)
-        found = list(automaton.iter(text)) if len(automaton) and len(text) > 2 else []
         if not found:
             word_spans.append([])
             char_spans.append([])
@@ -98,20 +103,6 @@ def _parts(benchmark: DataFrame, item_col: str, text_col: str) -> list[tuple[tup
     return [tuple(sorted(p, key=lambda r: (r[0] is None, r[0] or "", r[1]))) for p in parts]
 
 
-def _scan(text: Column, items: tuple) -> Column:
-    kind = "struct<n_words: bigint, words: array<array<bigint>>, spans: array<array<bigint>>, items: array<string>>"
-    return F.arrow_udf(lambda texts: _hits(items, texts), kind)(text.cast("string"))
-
-
-def _union(spans: str) -> Column:
-    """Merge sorted [first, last) spans that touch or overlap."""
-    merge = lambda done, s: F.when(
-        (F.size(done) > 0) & (F.element_at(done, -1)[1] >= s[0]),
-        F.concat(F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))), F.array(F.array(F.element_at(done, -1)[0], F.greatest(F.element_at(done, -1)[1], s[1])))),
-    ).otherwise(F.concat(done, F.array(s)))
-    return F.aggregate(F.array_sort(spans), F.expr("cast(array() as array<array<bigint>>)"), merge)
-
-
 def benchmark_hits(
     docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text"
 ) -> DataFrame:
@@ -123,20 +114,12 @@ def benchmark_hits(
     ``spans`` the hit passages as [first, last) character positions of the original
     text.  Null, empty and wordless texts, on either side, hit nothing; repeated items count
     once; an item without an id hits words but is not listed.  Repeated documents
-    give repeated results, except that a benchmark scanned in several parts needs unique ids.
+    give repeated results.
     """
-    found = None
     parts = _parts(benchmark, item_col, item_text_col)
-    for items in parts:
-        part = docs.select(F.col(id_col), _scan(F.col(text_col), items).alias("h")).select(id_col, "h.*")
-        found = part if found is None else found.unionByName(part)
-    if len(parts) > 1:
-        flat = lambda c: F.flatten(F.collect_list(c))
-        found = (
-            found.groupBy(id_col)
-            .agg(F.first("n_words").alias("n_words"), flat("words").alias("w"), flat("spans").alias("s"), F.array_sort(F.array_distinct(flat("items"))).alias("items"))
-            .select(id_col, "n_words", _union("w").alias("words"), _union("s").alias("spans"), "items")
-        )
+    kind = "struct<n_words: bigint, words: array<array<bigint>>, spans: array<array<bigint>>, items: array<string>>"
+    scan = F.arrow_udf(lambda texts: _hits(parts, texts), kind)
+    found = docs.select(F.col(id_col), scan(F.col(text_col).cast("string")).alias("h")).select(id_col, "h.*")
     hit = F.aggregate("words", F.lit(0).cast("bigint"), lambda total, s: total + s[1] - s[0])
     return found.select(
         id_col, "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"), "items", "spans", (hit > 0).alias("contaminated")

@@ -26,7 +26,7 @@ _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|template|noscript|textarea|svg|iframe)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"""|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*')|=)*+)(?:>|\Z)"""
-    r"|<[!?/][^>]*>",
+    r"|<[!?/][^>]*+(?:>|\Z)",
     re.S | re.I,
 )
 _HINTS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -59,7 +59,7 @@ def _lines(page: str) -> tuple[list[tuple[str, int, bool]], bool]:
     ends: dict[int, int] = {}
     opened: dict[str, list[int]] = {}
     for at, (m, name) in enumerate(zip(tokens, names, strict=True)):
-        if name in _INLINE or name in _VOID or not name:
+        if name in _VOID or not name:
             continue
         if not m["close"]:
             opened.setdefault(name, []).append(at)
@@ -89,6 +89,8 @@ def _lines(page: str) -> tuple[list[tuple[str, int, bool]], bool]:
         place = m.end()
         if name == "a":
             links = 0 if m["close"] else 1
+        if name in _INLINE and not m["close"] and at in ends and _surrounds(name, m["attributes"], article_end > 0):
+            skip_to = ends[at]  # an advert or a button within a line
         if not name or name in _INLINE:
             continue
         flush()

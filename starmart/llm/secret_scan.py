@@ -12,6 +12,7 @@ matches and of the text between them, in characters.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -56,6 +57,39 @@ PRIVATE_KEY = Kind(
 BASE = (ASSIGN, ACCESS, HEX)
 KINDS = (*BASE, TOKEN, PRIVATE_KEY)
 
+#: Matches that are worked through together.  Arrays grow by copying, so one that grew by each match of a long text would take too long.
+PORTION = 256
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _walk(items: Column, kind: str, step: Callable[[Column, Column, Column], Column], text: Column | None = None) -> Column:
+    """What ``step`` finds along ``items``, as an array of ``kind``.
+
+    ``step`` gets the state, a struct of the place ``at`` in the text and what is ``found`` in this portion, then an item, and
+    the portion's text as a struct of the place ``from`` and the ``part`` from there up to the last item's end; it returns the next state.
+    """
+    states = F.expr(f"cast(array() as array<struct<at: int, found: array<{kind}>>>)")
+    nothing = F.expr(f"cast(array() as array<{kind}>)").alias("found")
+
+    def portions(items: Column) -> Column:
+        def portion(done: Column, k: Column) -> Column:
+            at = F.coalesce(F.try_element_at(done, F.lit(-1))["at"], F.lit(0))
+            some = F.slice(items, k * PORTION + 1, F.lit(PORTION))
+            length = F.coalesce(F.array_max(F.transform(some, lambda s: s["end"])) - at, F.lit(0)) if text is not None else None
+            part = F.substring(text, at + 1, F.greatest(length, F.lit(0))) if text is not None else F.lit("")
+            cut = F.struct(at.alias("from"), part.alias("part"))
+            walked = _let(cut, lambda cut: F.aggregate(some, F.struct(cut["from"].alias("at"), nothing), lambda done, item: step(done, item, cut)))
+            return F.concat(done, F.array(walked))
+
+        last = F.floor(F.greatest(F.size(items) - 1, F.lit(0)) / PORTION).cast("int")
+        return F.flatten(F.transform(F.aggregate(F.sequence(F.lit(0), last), states, portion), lambda done: done["found"]))
+
+    return _let(items, portions)
+
 
 def _spans(text: Column, kind: Kind, place: int) -> Column:
     """array<struct<start, place, end, kind, value>> of the leftmost, non-overlapping matches."""
@@ -63,7 +97,7 @@ def _spans(text: Column, kind: Kind, place: int) -> Column:
     between = F.transform(F.split(text, kind.pattern, -1), F.length)
     matches = F.regexp_extract_all(text, pattern, F.lit(0))
 
-    def step(done: Column, pair: Column) -> Column:
+    def step(done: Column, pair: Column, _: Column) -> Column:
         start = done["at"] + pair["gap"]
         end = start + F.length(pair["match"])
         value = F.regexp_extract(pair["match"], kind.value_pattern or kind.pattern, kind.value_group)
@@ -71,12 +105,10 @@ def _spans(text: Column, kind: Kind, place: int) -> Column:
         return F.struct(end.alias("at"), F.concat(done["found"], F.array(span)).alias("found"))
 
     pairs = F.arrays_zip(between.alias("gap"), matches.alias("match"))
-    none = F.expr("cast(array() as array<struct<start: int, place: int, end: int, kind: string, value: string>>)")
-    walked = F.aggregate(
-        F.filter(pairs, lambda p: p["match"].isNotNull()), F.struct(F.lit(0).alias("at"), none.alias("found")), step, lambda done: done["found"]
-    )
+    span = "struct<start: int, place: int, end: int, kind: string, value: string>"
+    walked = _walk(F.filter(pairs, lambda p: p["match"].isNotNull()), span, step)
     found = F.filter(walked, lambda s: F.length(s["value"]) >= kind.shortest)
-    return F.when(text.rlike(kind.pattern), found).otherwise(none)
+    return F.when(text.rlike(kind.pattern), found).otherwise(F.expr(f"cast(array() as array<{span}>)"))
 
 
 def find_candidates(text: Column) -> Column:
@@ -153,14 +185,15 @@ def scan_secrets(
 def redact(text: Column, found: Column, live: str = "[secret]", copied: str = "[example]") -> Column:
     """The text with each secret of ``found`` replaced by a mark; what names the secret, such as ``password=``, stays."""
 
-    def step(done: Column, s: Column) -> Column:
+    def step(done: Column, s: Column, cut: Column) -> Column:
         start = s["end"] - s["size"]
         mark = F.when(s["copied"], F.lit(copied)).otherwise(F.lit(live))
-        cut = F.concat(done["text"], F.substring(text, done["at"] + 1, F.greatest(start - done["at"], F.lit(0))), mark)
-        inside = s["end"] <= done["at"]
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.when(inside, done["text"]).otherwise(cut).alias("text"))
+        before = F.substring(cut["part"], done["at"] - cut["from"] + 1, F.greatest(start - done["at"], F.lit(0)))
+        kept = F.when(s["end"] <= done["at"], done["found"]).otherwise(F.concat(done["found"], F.array(F.concat(before, mark))))
+        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), kept.alias("found"))
 
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+    pieces = _walk(found, "string", step, text)
+    last = F.array_max(F.transform(found, lambda s: s["end"]))
     return F.when(F.coalesce(F.size(found), F.lit(0)) <= 0, text).otherwise(
-        F.aggregate(found, begin, step, lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))
+        F.concat(F.array_join(pieces, ""), F.substring(text, last + 1, F.length(text)))
     )

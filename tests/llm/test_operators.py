@@ -6,9 +6,9 @@ Texts, credentials and pages are made up for the tests.
 import gzip
 import random
 import re
+import time
 from collections import Counter
 
-import pytest
 
 from starmart.llm import compression_quality, decontamination, html_text, language_id, near_duplicates, quality_outliers
 from starmart.llm import secret_scan, source_mixing, url_filter, warc
@@ -101,8 +101,11 @@ def test_compression_scores_held_out_text(spark):
     scored = by_id(frame(spark, rows[300:] + ODD).select("doc_id", compression_quality.quality_score(F.col("text"), model).alias("s")))
     assert sum((scored[i]["s"] > 0.5) == bool(i % 2) for i in range(300, 400)) >= 97
     assert scored[900]["s"] == scored[901]["s"] and all(0 <= r["s"] <= 1 for r in scored.values())
-    with pytest.raises(ValueError, match="too few"):
-        compression_quality.fit_compression_model(frame(spark, rows), labels.limit(0), "good")
+    few = labels.filter("doc_id < 15 or (doc_id < 30 and good = 1)")
+    for docs, known, expected in ((rows, labels.limit(0), 0.5), ([], labels, 0.5), (rows, few, 15 / 23)):
+        constant = compression_quality.fit_compression_model(frame(spark, docs), known, "good")
+        scores = frame(spark, rows[:3] + ODD).select(compression_quality.quality_score(F.col("text"), constant).alias("s")).collect()
+        assert {r["s"] for r in scores} == {expected}
 
 
 def test_secret_positions_and_copied_values(spark):
@@ -287,3 +290,49 @@ def test_quality_outliers_with_some_symbols_or_repeats(spark):
     assert 0.1 < got[300]["n_symbols"] / got[300]["word_chars"] < 0.2 and got[301]["n_repeat_words"] == 24
     assert not any(got[i]["base_failed"] or got[i]["kept"] for i in (300, 301))
     assert sum(got[i]["kept"] for i in range(200)) >= 198
+
+
+def test_benchmarks_in_many_parts_find_the_same(spark, monkeypatch):
+    rng = random.Random(6)
+    items = [(f"i{k}", " ".join(words(rng, 25, "abcdefghijklmnop"))) for k in range(6)] + [("i0", "two words"), (None, "lone words here")]
+    rows = [(k, " ".join([*words(rng, 8), t, *words(rng, 8), items[(k * 5) % 6][1]]), "en", "s") for k, (_, t) in enumerate(items)]
+    rows += [rows[0], rows[0], (None, rows[2][1], None, None), *ODD]
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    find = lambda: sorted(map(repr, decontamination.benchmark_hits(frame(spark, rows), benchmark).collect()))
+    whole = find()
+    monkeypatch.setattr(decontamination, "PART_BYTES", 60)
+    assert len(decontamination._parts(benchmark, "item_id", "text")) > 2
+    assert find() == whole and len(whole) == len(rows)
+
+
+def test_adverts_within_lines_and_broken_markup():
+    page = '<article><p>One <span class="ad">Buy <b>now</b></span>two <a class="share" href="#">Share this</a> <span class="term">three</span>.</p></article>'
+    assert html_text.main_text(page) == "One two three."
+    begun = time.process_time()
+    for broken in ("<!", "</ ", "<?", "<script ", "<a href='", '<span class="ad">'):  # deliberately broken for the test
+        assert html_text.main_text(f"<main><p>kept text</p>{broken * (2_000_000 // len(broken))}").startswith("kept text")
+    assert time.process_time() - begun < 60
+
+
+def test_base_spans_equal_plain_search_and_many_matches_take_seconds(spark):
+    """Credentials are made up for the test."""
+    rng = random.Random(12)
+    parts = ["password=", "Token: ", "api_key = '", "secret\":", "AKIA" + "Q7" * 8, "AKIA0", "0f" * 16, "é😀", " ", "\n", "abcdefgh1", "x", "=", "."]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randint(0, 40))) for _ in range(150)] + [f"é password=hunter{10000 + k % 7}x " * 1 for k in range(3)]
+    texts.append("é" + "".join(f"token=abcd{k:06d} " for k in range(100_000)))
+    assign = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+
+    def plain(text):
+        found = [(m.start(), 0, f"assign:{m.start()}:{m.end()}") for m in re.finditer(assign, text) if len(m[2]) >= 8]
+        found += [(m.start(), 1, f"access:{m.start()}:{m.end()}") for m in re.finditer(r"AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
+        found += [(m.start(), 2, f"hex:{m.start()}:{m.end()}") for m in re.finditer(r"[0-9a-f]+", text) if len(m[0]) >= 32]
+        return ",".join(s for _, _, s in sorted(found))
+
+    docs = frame(spark, [(k, t, "en", f"s{k}") for k, t in enumerate(texts)])
+    begun = time.monotonic()
+    found = secret_scan.scan_secrets(docs)
+    got = by_id(found)
+    assert all(got[k]["base_spans"] == plain(t) for k, t in enumerate(texts))
+    (clean,) = docs.join(found, "doc_id").filter(F.col("doc_id") == len(texts) - 1).select(secret_scan.redact(F.col("text"), F.col("found"))).first()
+    assert clean == "é" + "token=[secret] " * 100_000
+    assert time.monotonic() - begun < 240
