@@ -46,12 +46,12 @@ ESTIMATE = 0.55
 SURE = 0.92
 
 #: Documents in the sample that tells common shingles, and how many of them hold a common one.
-SAMPLE = 10_000
-COMMON = 5
+SAMPLE = 20_000
+COMMON = 3
 #: Leading shingles that two documents must share to be compared; each set shows as many more.
 SHARED = 8
 #: Documents that share a leading shingle and are paired as they are; more are compared by their bitmaps, in strips.
-RUN, STRIP = 64, 1024
+RUN, STRIP = 16, 1024
 #: Bits of a bitmap for each shingle, at least, and bits of the smallest one.
 BITS, LEAST_BITS = 8, 256
 #: Places for hashed ids in the table that sorts out texts before a join.
@@ -224,7 +224,7 @@ def _bridges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     Up to ``RUN`` documents are paired, a row for each shared shingle; ``least`` is the number of such rows that every
     linked pair has if it shares no longer run.  A row is left out if the shingles from
     the shared one on are too few for it to be among the first ``SHARED`` of a linked pair.
-    Longer runs are cut into strips.  Documents outside the run's largest group are in every strip as well, as ``minor``.
+    Longer runs are cut into strips.  Documents outside the run's largest group are ``minor`` and stand in every strip.
     """
     names = ["key", "id", "part", "size", "at"]
     share = SIMILARITY_PERCENT / (100 + SIMILARITY_PERCENT) - 1e-9
@@ -239,10 +239,11 @@ def _bridges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, counts = np.unique(part, return_counts=True)
         minor = np.flatnonzero(part != parts[np.argmax(counts)])
         strips = -(-len(ids) // STRIP)
-        who = np.concatenate([np.arange(len(ids)), np.tile(minor, strips)])
-        strip = np.concatenate([np.arange(len(ids)) // STRIP, np.repeat(np.arange(strips), len(minor))])
+        major = np.setdiff1d(np.arange(len(ids)), minor)
+        who = np.concatenate([major, np.tile(minor, strips)])
+        strip = np.concatenate([major // STRIP, np.repeat(np.arange(strips), len(minor))])
         nothing = np.full(len(who), -1)
-        return [ids[who], strip, part[who], nothing, nothing, np.full(len(who), key & 0xFFFFFFFF), np.arange(len(who)) >= len(ids)]
+        return [ids[who], strip, part[who], nothing, nothing, np.full(len(who), key & 0xFFFFFFFF), np.arange(len(who)) >= len(major)]
 
     def runs(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
         edges = np.flatnonzero(np.diff(rows[0])) + 1
@@ -280,7 +281,7 @@ def _bridges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _close_pairs(strip: pa.Table) -> pa.Table:
-    """Pairs of a minor document and one of the strip whose sets may be similar enough, as their bitmaps tell for sure."""
+    """Pairs of a minor document and any of the strip whose sets may be similar enough, as their bitmaps tell for sure."""
     ids, part, size, minor = (strip[c].to_numpy() for c in ("a", "part_a", "n_shingles", "minor"))
     maps = strip["bits"].to_pylist()
     length = np.array([len(m) for m in maps])
@@ -291,16 +292,17 @@ def _close_pairs(strip: pa.Table) -> pa.Table:
         folded = {n: np.frombuffer(b"".join(maps[i] for i in at), np.uint8).reshape(len(at), n // bits, bits) for n, at in held.items()}
         words = {n: np.bitwise_or.reduce(m, axis=1).view(np.uint64) for n, m in folded.items()}
         for one, other in ((bits, bits), (bits, 2 * bits), (2 * bits, bits)):
-            rows, columns = minor[held[one]], ~minor[held[other]]
-            a, b, x, y = held[one][rows], held[other][columns], words[one][rows], words[other][columns]
+            rows = minor[held[one]]
+            a, b, x, y = held[one][rows], held[other], words[one][rows], words[other]
             step = max(1, (1 << 21) // max(1, y.size))
             for at in range(0, len(a), step):
                 some = a[at : at + step]
                 differ = np.bitwise_count(x[at : at + step, None] ^ y[None]).sum(axis=2, dtype=np.int64)
                 most = (size[some][:, None] + size[b][None]) * (100 - SIMILARITY_PERCENT)
                 i, j = np.nonzero((differ * (100 + SIMILARITY_PERCENT) <= most) & (part[some][:, None] != part[b][None]))
-                found.append(np.stack([ids[some[i]], ids[b[j]], part[some[i]], part[b[j]]]))
-    return pa.table(dict(zip(("a", "b", "part_a", "part_b"), np.concatenate(found, axis=1), strict=True)))
+                pairs = np.stack([ids[some[i]], ids[b[j]], part[some[i]], part[b[j]]])
+                found.append(np.where(pairs[0] < pairs[1], pairs, pairs[[1, 0, 3, 2]]))
+    return pa.table(dict(zip(("a", "b", "part_a", "part_b"), np.unique(np.concatenate(found, axis=1), axis=1), strict=True)))
 
 
 def _among(ids: DataFrame) -> Column:
