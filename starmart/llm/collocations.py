@@ -28,7 +28,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm import textscan
-from starmart.llm.joins import join_hot, join_small
+from starmart.llm.joins import join_small
+from starmart.operators.components import join_hot
 from starmart.session import checkpoint_root
 
 MOST_WORDS = 5

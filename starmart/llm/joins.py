@@ -1,4 +1,4 @@
-"""Joins whose left side may hold a large share of its rows under one key."""
+"""Joins with a side that may be small enough to send to every task."""
 
 from __future__ import annotations
 
@@ -9,18 +9,6 @@ from pyspark.sql import functions as F
 SMALL_ROWS = 50_000
 
 
-def join_hot(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join on ``key``, which is unique in ``right`` and may be very frequent in ``left``.
-
-    Adaptive execution splits a large partition between tasks only if both
-    sides are shuffled for the join itself.  A right side that was just grouped by the
-    key would be joined where it lies, so a second key, derived from the first, asks for
-    a shuffle of its own.
-    """
-    part = F.hash(F.col(key)) % 8
-    return left.withColumn("_part", part).join(right.withColumn("_part", part), [key, "_part"], how).drop("_part")
-
-
 def join_small(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join with a stored right side: sent to every task if it has few rows, else by shuffling both."""
     if right.count() <= SMALL_ROWS:

@@ -30,8 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm import textscan
-from starmart.llm.components import connected_components
-from starmart.llm.joins import join_hot
+from starmart.operators.components import connected_components, join_hot
 from starmart.session import checkpoint_root
 
 SHINGLE_WORDS = 5
@@ -46,8 +45,8 @@ ESTIMATE = 0.55
 SURE = 0.92
 
 #: Documents in the sample that tells common shingles, and how many of them hold a common one.
-SAMPLE = 20_000
-COMMON = 3
+SAMPLE = 10_000
+COMMON = 2
 #: Leading shingles that two documents must share to be compared; each set shows as many more.
 SHARED = 8
 #: Documents that share a leading shingle and are paired as they are; more are compared by their bitmaps, in strips.

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.joins import join_hot
+from starmart.operators.components import join_hot
 from starmart.session import checkpoint_root
 
 #: Values shared by more owners than this, or by more repositories and not all of one owner, count as copied examples.

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.joins import join_hot
+from starmart.operators.components import join_hot
 
 SEGMENT_BYTES = 32 << 10
 CHUNK_BYTES = 8 << 10

@@ -12,7 +12,7 @@ from collections import Counter
 
 from starmart.llm import compression_quality, decontamination, html_text, language_id, near_duplicates, quality_outliers
 from starmart.llm import secret_scan, source_mixing, url_filter, warc
-from starmart.llm.components import connected_components
+from starmart.operators.components import connected_components
 from pyspark.sql import functions as F
 
 SHAPE = "doc_id long, text string, lang string, source string, component_id string"
