@@ -8,7 +8,7 @@ import datetime
 import pytest
 
 from starmart.plans import warehouse
-from starmart.session import require_shared
+from starmart.session import WAREHOUSE_CONF, require_shared, warehouse_root
 from starmart.sources import landing
 from starmart.sources.tables import Sources
 from tests.conftest import data_dir
@@ -91,3 +91,15 @@ def test_cluster_needs_a_shared_warehouse():
         require_shared("yarn", "file:/home/user/spark-warehouse")
     require_shared("yarn", "s3://bucket/warehouse")
     require_shared("local[8]", "file:/home/user/spark-warehouse")
+
+
+def test_cluster_may_share_the_default_warehouse(spark, tmp_path, monkeypatch):
+    folder = tmp_path / "spark-warehouse"
+    held = spark.conf.get(WAREHOUSE_CONF)
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://host:7077")
+    try:
+        spark.conf.set(WAREHOUSE_CONF, f"file:{folder}")
+        assert warehouse_root(spark) == f"file:{folder}"
+    finally:
+        spark.conf.set(WAREHOUSE_CONF, held)
+    assert list(folder.iterdir()) == []
