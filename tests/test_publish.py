@@ -1,5 +1,7 @@
 """Releases change all of their tables or none."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,6 +44,18 @@ def test_readers_of_one_snapshot_see_one_release(spark):
     assert [pub.stored(spark, "release_test", n).count() for n in ("a", "b")] == [2, 2]
 
 
+def test_runs_may_publish_at_the_same_time(spark):
+    def run(k):
+        pub.publish(spark.range(k + 1), "release_test", f"own_{k}")
+        return pub.publish(spark.range(k + 1), "release_test", "common").count()
+
+    with ThreadPoolExecutor(8) as runs:
+        assert list(runs.map(run, range(24))) == list(range(1, 25))
+    held = pub.current_versions(spark)
+    assert [pub.stored(spark, "release_test", f"own_{k}", held).count() for k in range(24)] == list(range(1, 25))
+    assert pub.stored(spark, "release_test", "common", held).count() > 0
+
+
 def test_a_refresh_stopped_after_nine_tables_changes_none(spark, monkeypatch):
     src = Sources(spark, data_dir("sf0.001"))
     warehouse.refresh(spark, src, check=False)
