@@ -4,9 +4,9 @@ Texts are dealt into a few shards, which are scanned in a circle.  Words are
 counted from the first scan on.  A longer phrase is counted as soon as both phrases that it
 consists of, without its last and without its first word, have reached
 the threshold, and until all shards have been scanned once since then.  So phrases of all lengths are
-counted in the same scans.
+counted in the same scans.  When few phrases still begin, the scans end, and the last pass counts those that were not yet counted in full.
 
-These counts are kept in a table of fixed size, with a place for each hash.  Phrases that share
+These counts are kept in a table that grows with the texts, with a place for each hash.  Phrases that share
 a place share its count, which is therefore never too low: every frequent
 phrase is found.  A last pass counts just the phrases whose place, or for the longest whose parts' places,
 reached the threshold, each by its own words, and then the single words of the frequent ones, so the results are exact
@@ -35,8 +35,12 @@ from starmart.session import checkpoint_root
 MOST_WORDS = 5
 THRESHOLD = 100
 SHARDS = 4
-#: Places in the table of counts, and in each part of it that is added up alone, as powers of two.
-PLACES, PART = 24, 16
+#: Fewest and most places in the table of counts, and places in each part of it that is added up alone, as powers of two.
+FEWEST_PLACES, MOST_PLACES, PART = 24, 27, 16
+#: Bytes of text for each place.
+PLACE_BYTES = 32
+#: The scans end when at most this share of the reached places has longer phrases that are not counted in full.
+OPEN_SHARE = 0.05
 SLICE_BYTES = 8 << 20
 
 COUNTS = "lang string, words int, phrase string, count bigint"
@@ -57,10 +61,11 @@ class _Slice:
         self.salts = salts[self.text_of]
         self.piece = np.concatenate([[0], np.cumsum(self.data == 10)])[self.words.starts] + self.text_of
 
-    def phrases(self, reached: np.ndarray, longest: int, most_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    def phrases(self, reached: np.ndarray, longest: int, most_words: int, open_from: int = 0) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """For each size: the phrases' first words, their places, and the scan from which they are counted.
 
         Places are even for phrases that longer ones wait for, and odd for those of the last two sizes up to ``most_words``.
+        Phrases counted from scan ``open_from`` on, if given, may be frequent whatever their place says.
         """
         shift = np.uint64(65 - len(reached).bit_length())
         hashes, factors = self.words.hashes, textscan.numbers(most_words, 2)
@@ -72,6 +77,8 @@ class _Slice:
                 if size == longest:
                     return
                 begun = reached[places]
+                if open_from:
+                    begun = np.where((begun == 0) & (since >= open_from), np.uint8(open_from), begun)
                 both = (begun[:-1] > 0) & (begun[1:] > 0) & (at[1:] == at[:-1] + 1)
                 both[both] = self.piece[at[:-1][both]] == self.piece[at[:-1][both] + size]
                 since = np.maximum(begun, since)  # others may have filled a phrase's place before it was counted itself
@@ -105,7 +112,7 @@ def _count_places(batches: Iterator[pa.RecordBatch], packed: bytes, scan: int, s
     reached = np.frombuffer(zlib.decompress(packed), np.uint8)
     for held, _ in _slices(batches):
         phrases = held.phrases(reached, most_words - 1, most_words)
-        met = [p[(since <= scan) & (scan < since.astype(int) + shards)] for _, _, p, since in phrases]
+        met = [p[(since <= scan) & (scan < since.astype(int) + shards) & (reached[p] == 0)] for _, _, p, since in phrases]
         places, counts = np.unique(np.concatenate(met or [np.zeros(0, np.uint32)]), return_counts=True)
         cuts = np.searchsorted(places, np.arange(0, len(reached) + (1 << PART), 1 << PART))
         parts = [k for k in range(len(cuts) - 1) if cuts[k] < cuts[k + 1]]
@@ -127,17 +134,17 @@ def _add_parts(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa
     yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(packed, pa.binary())], ["part", "sums"])
 
 
-def _count_phrases(batches: Iterator[pa.RecordBatch], packed: bytes, most_words: int, single: bool) -> Iterator[pa.RecordBatch]:
+def _count_phrases(batches: Iterator[pa.RecordBatch], packed: bytes, most_words: int, single: bool, open_from: int) -> Iterator[pa.RecordBatch]:
     """How often phrases occur that may be frequent: single words at the given places, or longer phrases and, as the empty one, all words."""
     reached = np.frombuffer(zlib.decompress(packed), np.uint8)
     for held, langs in _slices(batches):
         if not single:
             yield _counts(langs, 0, pa.array([""] * len(langs)), np.bincount(held.text_of, minlength=len(langs)))
-        for size, at, places, _ in held.phrases(reached, 1 if single else most_words, most_words):
+        for size, at, places, since in held.phrases(reached, 1 if single else most_words, most_words, open_from):
             if size == 1 and not single:
                 continue
             if size < most_words:
-                at = at[reached[places] > 0]
+                at = at[(reached[places] > 0) | (since >= open_from if open_from else False)]
             # Two independent hashes tell phrases apart; their text is taken from one occurrence.
             runs = np.stack([sum(held.words.hashes[at + k] * f for k, f in enumerate(textscan.numbers(size, seed))) for seed in (2, 4)])
             runs[0] ^= held.salts[at]
@@ -162,7 +169,7 @@ def _counts(langs: pa.Array, size: int, phrases: pa.Array, counts: np.ndarray) -
 
 def frequent_phrases(
     texts: DataFrame, lang_col: str = "lang", text_col: str = "text", threshold: int = THRESHOLD, most_words: int = MOST_WORDS,
-    shards: int = SHARDS, table: int = PLACES,
+    shards: int = SHARDS, table: int | None = None, open_share: float = OPEN_SHARE,
 ) -> DataFrame:
     """(lang, words, phrase, count) of every phrase of two to ``most_words`` words that occurs ``threshold`` times or more in its language.
 
@@ -171,7 +178,7 @@ def frequent_phrases(
     blanks and tabs, and A-Z count as a-z.  All occurrences within pieces count,
     overlapping ones too.  The empty phrase has 0 words, and its count is the number
     of all words.  A null language is ``und``; null, empty and blank texts hold nothing.
-    ``shards`` and ``table``, the places of the table of counts as a power of two, change no result.
+    ``shards``, ``open_share`` and ``table``, the places of the table of counts as a power of two, change no result.
     """
     spark = texts.sparkSession
     folder = f"{checkpoint_root(spark)}/phrases-{uuid.uuid4().hex}"
@@ -180,29 +187,36 @@ def frequent_phrases(
     dealt.filter("text is not null").write.partitionBy("shard").parquet(folder)
     read = spark.read.schema("lang string, text string, shard int").parquet(folder)
 
-    counts, reached = np.zeros(1 << table, np.uint32), np.zeros(1 << table, np.uint8)
-    scan = last_start = 0
-    while scan < last_start + shards:
+    if table is None:
+        size = read.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        table = min(max((size // PLACE_BYTES).bit_length(), FEWEST_PLACES), MOST_PLACES)
+
+    kind = np.min_scalar_type(2 * threshold)
+    counts, reached = np.zeros(1 << table, kind), np.zeros(1 << table, np.uint8)
+    begun = [0]  # how many places that longer phrases wait for were reached in each scan
+    scan = 0
+    while scan < shards or sum(begun[-shards:]) > open_share * sum(begun):
         packed = zlib.compress(reached, 1)
         shard = read.filter(F.col("shard") == scan % shards).select("lang", "text")
         met = shard.mapInArrow(lambda batches: _count_places(batches, packed, scan, shards, most_words, threshold), "part int, places binary, counts binary")
         added = met.repartition("part").mapInArrow(lambda batches: _add_parts(batches, threshold), "part int, sums binary")
+        scan += 1
+        begun.append(0)
         for row in added.collect():
             part = slice(row["part"] << PART, (row["part"] + 1) << PART)
-            counts[part] += np.frombuffer(zlib.decompress(row["sums"]), np.min_scalar_type(threshold))[: len(counts)]
-        scan += 1
-        new = (counts >= threshold) & (reached == 0)
-        reached[new] = scan
-        if new[::2].any():
-            last_start = scan
+            sums = np.frombuffer(zlib.decompress(row["sums"]), np.min_scalar_type(threshold))[: len(counts)]
+            counts[part] = np.minimum(counts[part] + sums.astype(kind), threshold)
+            new = (counts[part] >= threshold) & (reached[part] == 0)
+            reached[part][new] = scan
+            begun[-1] += int(np.count_nonzero(new[::2]))
 
-    def exact(table: np.ndarray, single: bool) -> DataFrame:
+    def exact(table: np.ndarray, single: bool, open_from: int = 0) -> DataFrame:
         packed = zlib.compress(table, 1)
-        found = read.select("lang", "text").mapInArrow(lambda batches: _count_phrases(batches, packed, most_words, single), COUNTS)
+        found = read.select("lang", "text").mapInArrow(lambda batches: _count_phrases(batches, packed, most_words, single, open_from), COUNTS)
         sums = found.groupBy("lang", "words", "phrase").agg(F.sum("count").alias("count"))
         return sums.filter((F.col("words") == 0) | (F.col("count") >= threshold)).checkpoint()
 
-    longer = exact(reached, single=False)
+    longer = exact(reached, single=False, open_from=scan - shards + 1)
     texts_of = longer.filter("words > 0").select("lang", F.col("phrase").alias("text"))
     places = texts_of.mapInArrow(lambda batches: _word_places(batches, table, most_words), "place int").distinct()
     needed = np.zeros(1 << table, np.uint8)

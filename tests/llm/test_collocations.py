@@ -57,6 +57,14 @@ def test_collocations_equal_plain_counts(spark, threshold, shards, absorbed, tab
     assert sorted(map(tuple, found.collect())) == plain(rows, threshold, absorbed, 40)
 
 
+@pytest.mark.parametrize("open_share", [0.0, 0.3, 1.0])
+def test_phrases_not_counted_in_full_by_the_scans_are_found(spark, open_share):
+    rows = texts()
+    docs = spark.createDataFrame([(*r, "x", "y") for r in rows], SHAPE).repartition(5)
+    found = collocations(frequent_phrases(docs, threshold=6, open_share=open_share), 40)
+    assert sorted(map(tuple, found.collect())) == plain(rows, 6, 100, 40)
+
+
 def test_large_counts_score_exactly(spark):
     a, n = 10**13 + 7, 9 * 10**14 + 11
     rows = [("en", 0, "", n), ("en", 1, "x", a + 3), ("en", 1, "y", a + 1), ("en", 2, "x y", a)]
