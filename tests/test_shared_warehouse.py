@@ -8,6 +8,7 @@ from tests.conftest import data_dir
 
 STORING = [
     "compact_dim_album",
+    "compact_dim_genre",
 ]
 
 
