@@ -9,6 +9,7 @@ from tests.conftest import data_dir
 STORING = [
     "compact_dim_album",
     "compact_dim_genre",
+    "compact_dim_artist",
 ]
 
 
