@@ -10,6 +10,7 @@ STORING = [
     "compact_dim_album",
     "compact_dim_genre",
     "compact_dim_artist",
+    "compact_dim_invoice",
 ]
 
 
