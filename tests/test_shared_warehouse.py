@@ -11,6 +11,7 @@ STORING = [
     "compact_dim_genre",
     "compact_dim_artist",
     "compact_dim_invoice",
+    "compact_dim_customer",
 ]
 
 
