@@ -12,6 +12,7 @@ STORING = [
     "compact_dim_artist",
     "compact_dim_invoice",
     "compact_dim_customer",
+    "compact_dim_employee",
 ]
 
 
