@@ -13,6 +13,7 @@ STORING = [
     "compact_dim_invoice",
     "compact_dim_customer",
     "compact_dim_employee",
+    "compact_dim_track",
 ]
 
 
