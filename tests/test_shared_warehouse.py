@@ -15,6 +15,7 @@ STORING = [
     "compact_dim_employee",
     "compact_dim_track",
     "country_revenue_stream",
+    "customer_data_expiry",
 ]
 
 
