@@ -16,6 +16,7 @@ STORING = [
     "compact_dim_track",
     "country_revenue_stream",
     "customer_data_expiry",
+    "delivered_sales_merge",
 ]
 
 
