@@ -17,6 +17,7 @@ STORING = [
     "country_revenue_stream",
     "customer_data_expiry",
     "delivered_sales_merge",
+    "dashboard_feed",
 ]
 
 
