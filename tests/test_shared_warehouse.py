@@ -18,6 +18,7 @@ STORING = [
     "customer_data_expiry",
     "delivered_sales_merge",
     "dashboard_feed",
+    "customer_history",
 ]
 
 
