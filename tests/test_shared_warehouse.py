@@ -19,6 +19,7 @@ STORING = [
     "delivered_sales_merge",
     "dashboard_feed",
     "customer_history",
+    "dim_album",
 ]
 
 
