@@ -20,6 +20,7 @@ STORING = [
     "dashboard_feed",
     "customer_history",
     "dim_album",
+    "dim_artist",
 ]
 
 
