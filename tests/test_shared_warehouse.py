@@ -21,6 +21,7 @@ STORING = [
     "customer_history",
     "dim_album",
     "dim_artist",
+    "dim_customers",
 ]
 
 
