@@ -22,6 +22,7 @@ STORING = [
     "dim_album",
     "dim_artist",
     "dim_customers",
+    "dim_date",
 ]
 
 
