@@ -23,6 +23,7 @@ STORING = [
     "dim_artist",
     "dim_customers",
     "dim_date",
+    "dim_employees",
 ]
 
 
