@@ -24,6 +24,7 @@ STORING = [
     "dim_customers",
     "dim_date",
     "dim_employees",
+    "dim_genre",
 ]
 
 
