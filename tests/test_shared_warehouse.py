@@ -25,6 +25,7 @@ STORING = [
     "dim_date",
     "dim_employees",
     "dim_genre",
+    "dim_tracks",
 ]
 
 
