@@ -26,6 +26,7 @@ STORING = [
     "dim_employees",
     "dim_genre",
     "dim_tracks",
+    "fact_invoice_line",
 ]
 
 
