@@ -28,6 +28,7 @@ STORING = [
     "dim_tracks",
     "fact_invoice_line",
     "fact_invoice_line_incremental",
+    "fact_sales",
 ]
 
 
