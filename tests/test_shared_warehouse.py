@@ -29,6 +29,7 @@ STORING = [
     "fact_invoice_line",
     "fact_invoice_line_incremental",
     "fact_sales",
+    "invoice_append",
 ]
 
 
