@@ -13,10 +13,12 @@ files of tasks that succeeded; what a lost executor leaves behind is never read.
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +36,10 @@ FILE_BYTES = 256 << 20
 READ_BYTES = 4 << 20
 #: Bytes around the data of a record: length and checksum before, checksum behind.
 HEAD, TAIL = 12, 4
-#: Words, and pieces of words, whose ids a task keeps at hand.
-KNOWN = 400_000
+#: Words, and pieces of words, whose ids a worker keeps at hand.
+KNOWN = 600_000
+#: Characters below this one are letters to every version of Unicode or to none.
+SETTLED = "\u0250"
 
 INDEX = "file string, offset bigint, bytes bigint, id_bytes int, before bigint"
 
@@ -62,35 +66,52 @@ class _Known(dict):
 
 
 class _Encoder:
-    """Encodes texts to little-endian ids, each distinct word once."""
+    """Encodes texts to little-endian ids, each frequent word once."""
 
     def __init__(self, path: str) -> None:
         tokenizer = Tokenizer.from_file(path)
         self.model = tokenizer.model
         self.kind = "H" if tokenizer.get_vocab_size() <= 1 << 16 else "I"
         self.pieces = _Known(self._piece)
-        self.words = _Known(lambda word: self._text(" " + word))
+        self.words = _Known(self._word)
 
     def _piece(self, piece: str) -> bytes:
         letters = piece.encode("utf-8", "replace").decode("latin-1").translate(_ALPHABET)
         return array(self.kind, [token.id for token in self.model.tokenize(letters)]).tobytes()
 
+    def _word(self, word: str) -> bytes:
+        if word[:-1].isalpha() and max(word) < SETTLED:
+            if word[-1].isalpha():
+                return self._piece(" " + word)  # letters alone are one piece
+            if word[-1] in ".,":
+                return self.words[word[:-1]] + self.pieces[word[-1]]
+        return self._text(" " + word)
+
     def _text(self, text: str) -> bytes:
         return b"".join(map(self.pieces.__getitem__, _PIECES.findall(text)))
 
     def ids(self, text: str) -> bytes:
         if _GAP.search(text):
             return self._text(text)
-        first, *words = text.split(" ")  # a piece always begins at a single blank
+        return self.pieces["\n"].join(map(self._line, text.split("\n")))  # a single line end is a piece
+
+    def _line(self, line: str) -> bytes:
+        first, *words = line.split(" ")  # a piece always begins at a single blank
         return self._text(first) + b"".join(map(self.words.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str, changed: float) -> _Encoder:
+    """One encoder for all tasks of a worker, so that later tasks know the frequent words from the start."""
+    return _Encoder(path)
+
+
 def _place(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
 
 
 def _write_records(batches: Iterator[pa.RecordBatch], path: str, tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    encoder, (store, folder) = _Encoder(tokenizer), _place(path)
+    encoder, (store, folder) = _encoder(tokenizer, os.path.getmtime(tokenizer)), _place(path)
     store.create_dir(folder, recursive=True)
     part, number, file, at, before = TaskContext.get().partitionId(), 0, None, 0, 0
     end, width = array(encoder.kind, [end_id]).tobytes(), array(encoder.kind).itemsize

@@ -88,3 +88,14 @@ def test_words_are_encoded_as_in_whole_texts():
     for _ in range(3000):
         text = "".join(rng.choice(parts) for _ in range(rng.randint(1, 9)))
         assert np.frombuffer(encoder.ids(text), "<u2").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_tasks_of_a_worker_share_known_words_and_plain_words_are_one_piece(tmp_path):
+    held = tmp_path / "tokenizer.json"
+    held.symlink_to(TOKENIZER)
+    encoder, whole = token_records._encoder(str(held), 1.0), Tokenizer.from_file(TOKENIZER)
+    text = "Häuser, quequeñ. ªº µ a, a. é. .. ,. ɐb ǅx l'été, x1, end."
+    assert np.frombuffer(encoder.ids(text), "<u2").tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert " quequeñ" not in encoder.pieces and "quequeñ" in encoder.words
+    assert token_records._encoder(str(held), 1.0) is encoder
+    assert token_records._encoder(str(held), 2.0) is not encoder
