@@ -159,4 +159,5 @@ def predict_language(text: Column, model: LanguageModel) -> Column:
             [pa.array(names, pa.string()), pa.array(np.concatenate(scores) if scores else np.zeros(0))], ["lang_pred", "score"]
         )
 
-    return F.arrow_udf(predict, "struct<lang_pred: string, score: double>")(text.cast("string"))
+    # Spark copies a deterministic function into each filter on its result, and would then score every text again.
+    return F.arrow_udf(predict, "struct<lang_pred: string, score: double>").asNondeterministic()(text.cast("string"))
