@@ -38,10 +38,12 @@ SHARDS = 4
 #: Fewest and most places in the table of counts, and places in each part of it that is added up alone, as powers of two.
 FEWEST_PLACES, MOST_PLACES, PART = 24, 27, 16
 #: Bytes of text for each place.
-PLACE_BYTES = 32
+PLACE_BYTES = 16
 #: The scans end when at most this share of the reached places has longer phrases that are not counted in full.
 OPEN_SHARE = 0.05
 SLICE_BYTES = 8 << 20
+#: In the last pass: bytes of text for each task and each of its slices, and most counts that a task holds back to add them up.
+TASK_BYTES, PART_BYTES, HELD_COUNTS = 128 << 20, 2 << 20, 1 << 18
 
 COUNTS = "lang string, words int, phrase string, count bigint"
 
@@ -97,13 +99,13 @@ class _Slice:
         return pc.replace_substring_regex(found, "  +", " ").cast(pa.string())
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Slice, pa.Array]]:
+def _slices(batches: Iterator[pa.RecordBatch], most_bytes: int = SLICE_BYTES) -> Iterator[tuple[_Slice, pa.Array]]:
     """Slices of bounded size with the languages of their texts, which are told apart by a number of their own."""
     for batch in batches:
         names = batch["lang"].to_pylist()
         known = {name: int.from_bytes(hashlib.blake2b(name.encode(), digest_size=8).digest(), "little") for name in set(names)}
         salts = np.array([known[name] for name in names], np.uint64)
-        for lo, hi in textscan.slices(batch["text"], SLICE_BYTES):
+        for lo, hi in textscan.slices(batch["text"], most_bytes):
             yield _Slice(batch["text"].slice(lo, hi - lo), salts[lo:hi]), batch["lang"].slice(lo, hi - lo)
 
 
@@ -137,7 +139,7 @@ def _add_parts(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa
 def _count_phrases(batches: Iterator[pa.RecordBatch], packed: bytes, most_words: int, single: bool, open_from: int) -> Iterator[pa.RecordBatch]:
     """How often phrases occur that may be frequent: single words at the given places, or longer phrases and, as the empty one, all words."""
     reached = np.frombuffer(zlib.decompress(packed), np.uint8)
-    for held, langs in _slices(batches):
+    for held, langs in _slices(batches, PART_BYTES):
         if not single:
             yield _counts(langs, 0, pa.array([""] * len(langs)), np.bincount(held.text_of, minlength=len(langs)))
         for size, at, places, since in held.phrases(reached, 1 if single else most_words, most_words, open_from):
@@ -154,6 +156,29 @@ def _count_phrases(batches: Iterator[pa.RecordBatch], packed: bytes, most_words:
             yield _counts(langs.take(pa.array(held.text_of[first])), size, held.text(first, first + size - 1), np.diff(np.append(begins, len(at))))
 
 
+def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same counts with those of a phrase added up, as far as they fit into bounded memory together."""
+    held: list[pa.RecordBatch] = []
+
+    def added() -> list[pa.RecordBatch]:
+        keys = ["lang", "words", "phrase"]
+        sums = pa.Table.from_batches(held).group_by(keys, use_threads=False).aggregate([("count", "sum")])
+        return sums.select([*keys, "count_sum"]).rename_columns([*keys, "count"]).combine_chunks().to_batches()
+
+    rows = 0
+    for batch in batches:
+        held.append(batch)
+        rows += len(batch)
+        if rows > HELD_COUNTS:
+            held = added()
+            rows = sum(map(len, held))
+            if rows > HELD_COUNTS * 3 // 4:
+                yield from held
+                held, rows = [], 0
+    if held:
+        yield from added()
+
+
 def _word_places(batches: Iterator[pa.RecordBatch], table: int, most_words: int) -> Iterator[pa.RecordBatch]:
     """The places of all single words of some texts."""
     nothing = np.zeros(1 << table, np.uint8)
@@ -187,8 +212,10 @@ def frequent_phrases(
     dealt.filter("text is not null").write.partitionBy("shard").parquet(folder)
     read = spark.read.schema("lang string, text string, shard int").parquet(folder)
 
+    size = read.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    cores = spark.sparkContext.defaultParallelism
+    tasks = cores * max(1, -(-size // (cores * TASK_BYTES)))
     if table is None:
-        size = read.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         table = min(max((size // PLACE_BYTES).bit_length(), FEWEST_PLACES), MOST_PLACES)
 
     kind = np.min_scalar_type(2 * threshold)
@@ -212,7 +239,8 @@ def frequent_phrases(
 
     def exact(table: np.ndarray, single: bool, open_from: int = 0) -> DataFrame:
         packed = zlib.compress(table, 1)
-        found = read.select("lang", "text").mapInArrow(lambda batches: _count_phrases(batches, packed, most_words, single, open_from), COUNTS)
+        wide = read.select("lang", "text").coalesce(tasks)  # the more text a task has, the fewer counts of a phrase are shuffled
+        found = wide.mapInArrow(lambda batches: _add_counts(_count_phrases(batches, packed, most_words, single, open_from)), COUNTS)
         sums = found.groupBy("lang", "words", "phrase").agg(F.sum("count").alias("count"))
         return sums.filter((F.col("words") == 0) | (F.col("count") >= threshold)).checkpoint()
 

@@ -4,8 +4,10 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
+from starmart.llm import collocations as phrase_counts
 from starmart.llm.collocations import collocations, frequent_phrases
 
 SHAPE = "doc_id long, lang string, text string, phrase string, count string"
@@ -65,6 +67,18 @@ def test_phrases_not_counted_in_full_by_the_scans_are_found(spark, open_share):
     assert sorted(map(tuple, found.collect())) == plain(rows, 6, 100, 40)
 
 
+@pytest.mark.parametrize(("held", "most_rows"), [(1000, 7), (8, 60)])
+def test_counts_of_a_phrase_are_added_up_before_they_are_shuffled(monkeypatch, held, most_rows):
+    monkeypatch.setattr(phrase_counts, "HELD_COUNTS", held)
+    rows = [("en", 2, f"a {i % 7}", i) for i in range(70)]
+    batches = [pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows[k : k + 5], strict=True)], ["lang", "words", "phrase", "count"]) for k in range(0, 70, 5)]
+    found = [tuple(r.values()) for batch in phrase_counts._add_counts(iter(batches)) for r in batch.to_pylist()]
+    sums = Counter()
+    for *phrase, count in found:
+        sums[tuple(phrase)] += count
+    assert len(found) <= most_rows and sums == {("en", 2, f"a {k}"): sum(range(k, 70, 7)) for k in range(7)}
+
+
 def test_large_counts_score_exactly(spark):
     a, n = 10**13 + 7, 9 * 10**14 + 11
     rows = [("en", 0, "", n), ("en", 1, "x", a + 3), ("en", 1, "y", a + 1), ("en", 2, "x y", a)]
