@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import decontamination, language_id, near_duplicates, secret_scan, source_mixing
+from starmart.llm import decontamination, joins, language_id, near_duplicates, secret_scan, source_mixing
 from starmart.session import checkpoint_root
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -34,12 +34,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep one document of each group of near-duplicates: that with the smallest id, or one without if none has any."""
     keyed = docs.select(*COLUMNS, F.xxhash64("text").alias("_text"))
     groups = near_duplicates.near_duplicate_groups(keyed, id_col="_text").select("_text", "component_id").distinct()
+    members = keyed.select("doc_id", "_text").join(groups, "_text").checkpoint()
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_text")).alias("first")
-    kept = keyed.select("doc_id", "_text").distinct().join(groups, "_text").groupBy("component_id").agg(first)
-    kept = kept.select(F.col("first._text").alias("_text"), F.col("first.doc_id").alias("_id")).checkpoint()
-    # Texts are dealt by their hash once; a second hash tells those apart that share the first.
-    held = keyed.join(kept, "_text").filter(F.col("doc_id").eqNullSafe(F.col("_id")))
-    return held.withColumn("_more", F.md5("text")).dropDuplicates(["_text", "_more"]).select(*COLUMNS)
+    shared = members.groupBy("component_id").agg(first, F.count("*").alias("n")).filter("n > 1").drop("n")
+    grouped = members.join(shared, "component_id").select("_text", "first").distinct().checkpoint()
+    # Texts alone in their group stay where they are. The others, and a few that only may be among them, are dealt by
+    # their hash once; a second hash tells those apart that share the first.
+    together = joins.may_be_among("_text", grouped)
+    held = keyed.filter(together).join(grouped, "_text", "left")
+    held = held.filter(F.col("first").isNull() | ((F.col("first._text") == F.col("_text")) & F.col("doc_id").eqNullSafe(F.col("first.doc_id"))))
+    one = held.withColumn("_more", F.md5("text")).dropDuplicates(["_text", "_more"])
+    return keyed.filter(~together).select(*COLUMNS).union(one.select(*COLUMNS))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

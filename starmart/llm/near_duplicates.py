@@ -26,10 +26,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm import textscan
+from starmart.llm.joins import may_be_among
 from starmart.operators.components import connected_components, join_hot
 from starmart.session import checkpoint_root
 
@@ -53,8 +54,6 @@ SHARED = 8
 RUN, STRIP = 16, 1024
 #: Bits of a bitmap for each shingle, at least, and bits of the smallest one.
 BITS, LEAST_BITS = 8, 256
-#: Places for hashed ids in the table that sorts out texts before a join.
-PLACES = 1 << 21
 
 _FACTORS = textscan.numbers(SIGNATURE, 3)
 _SEQUENCES = np.stack([np.random.RandomState(k).permutation(SIGNATURE)[:PREFIX] for k in range(ORDERS)])
@@ -304,14 +303,6 @@ def _close_pairs(strip: pa.Table) -> pa.Table:
     return pa.table(dict(zip(("a", "b", "part_a", "part_b"), np.unique(np.concatenate(found, axis=1), axis=1), strict=True)))
 
 
-def _among(ids: DataFrame) -> Column:
-    """False for most values of ``id`` that are not in ``ids``: sorts out rows before they are shuffled for a join."""
-    place = F.pmod(F.xxhash64("id"), F.lit(PLACES)).cast("int")
-    table = np.zeros(PLACES, bool)
-    table[ids.select(place.alias("place")).distinct().toArrow()["place"].to_numpy()] = True  # no more than the table has
-    return F.arrow_udf(lambda places: pa.array(table[places.to_numpy()]), "boolean")(place)
-
-
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_shingles, component_id, kept) for every row of ``docs``.
 
@@ -341,7 +332,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         involved = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct().checkpoint()
-        sets = texts.filter(_among(involved)).join(involved, "id", "left_semi").dropDuplicates(["id"]).select("id", shingles("text").alias("s"))
+        sets = texts.filter(may_be_among("id", involved)).join(involved, "id", "left_semi").dropDuplicates(["id"]).select("id", shingles("text").alias("s"))
         return (
             pairs.join(sets.select(F.col("id").alias("a"), F.col("s").alias("s_a")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("s").alias("s_b")), "b")
